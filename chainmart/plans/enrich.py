@@ -63,8 +63,11 @@ def int_eth_transfers(staged: DataFrame, price: Column) -> DataFrame:
     )
 
 
-def int_eth_contract_activity(transfers: DataFrame) -> DataFrame:
-    """Contract calls and creations with one contract address column."""
+def int_eth_contract_activity(transfers: DataFrame, keep_input: bool = False) -> DataFrame:
+    """Contract calls and creations with one contract address column.
+
+    ``keep_input`` also carries the call data, for reports that read it.
+    """
     return transfers.where(F.col("transfer_type").isin(*C.CONTRACT_TYPES)).select(
         "hashkey",
         "block_number",
@@ -82,6 +85,7 @@ def int_eth_contract_activity(transfers: DataFrame) -> DataFrame:
         (F.col("transfer_type") == C.CONTRACT_CREATION).alias("is_contract_creation"),
         F.length("input").alias("input_data_length"),
         F.col("has_value").alias("has_eth_value"),
+        *(["input"] if keep_input else []),
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainmart.operators.dedup import latest_per_key
+from chainmart.plans.staging import version_tie_breakers
 from chainmart.schema import STAGED_COLUMNS
 from chainmart.sources.tables import checkpoint
 
@@ -32,7 +33,7 @@ def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
 
 def _dedup_by_bucket(typed: DataFrame, buckets: int) -> DataFrame:
     clustered = with_bucket(typed.select(*STAGED_COLUMNS), buckets).repartition(buckets, BUCKET)
-    return latest_per_key(clustered, [BUCKET, "hashkey"], "last_modified")
+    return latest_per_key(clustered, [BUCKET, "hashkey"], "last_modified", version_tie_breakers())
 
 
 def store_staged(typed: DataFrame, path: str, buckets: int | None = None) -> DataFrame:
@@ -70,6 +71,7 @@ def merge_into_staged(spark: SparkSession, path: str, delivery_typed: DataFrame)
         existing.select(*STAGED_COLUMNS, BUCKET).unionByName(incoming).repartition(buckets, BUCKET),
         [BUCKET, "hashkey"],
         "last_modified",
+        version_tie_breakers(),
     )
     # Materialise first: the merged rows must not be read from the partitions being replaced.
     merged = checkpoint(merged)

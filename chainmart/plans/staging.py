@@ -39,9 +39,27 @@ def typed_from_variant(landing: DataFrame, payload: str = "payload") -> DataFram
     )
 
 
+def _tie_columns() -> list[str]:
+    rest = [name for name in STAGED_COLUMNS if name not in ("hashkey", "last_modified", "receipt_status")]
+    return ["receipt_status", *rest]
+
+
+def version_tie_breakers() -> list[Column]:
+    """Order of versions of a hash that share the same ``last_modified``: the status,
+    then every other staged column in turn, higher value first and NULL last, so the
+    kept row never depends on arrival order."""
+    return [F.col(c).desc_nulls_last() for c in _tie_columns()]
+
+
+# The same version order in SQL, over the staged column names.
+VERSION_ORDER_SQL = "last_modified DESC NULLS FIRST, " + ", ".join(
+    f"{c} DESC NULLS LAST" for c in _tie_columns()
+)
+
+
 def stage(typed: DataFrame) -> DataFrame:
     """Deduplicate typed rows: the newest ``last_modified`` per hashkey, NULL newest."""
-    return latest_per_key(typed, "hashkey", "last_modified").select(*STAGED_COLUMNS)
+    return latest_per_key(typed, "hashkey", "last_modified", version_tie_breakers()).select(*STAGED_COLUMNS)
 
 
 def stg_eth(source: DataFrame) -> DataFrame:
@@ -105,15 +123,16 @@ def stg_eth_payloads(parsed: DataFrame) -> DataFrame:
 def staged_sql(source: str = "eth_transactions") -> str:
     """Reference SQL of the staged set over a flat source relation."""
     return f"""
-SELECT block_hash, block_number, block_timestamp, "date" AS tx_date, hash AS hashkey,
-       transaction_index, transaction_type,
-       NULLIF(from_address, '') AS from_address, NULLIF(to_address, '') AS to_address,
-       NULLIF(receipt_contract_address, '') AS receipt_contract_address,
-       gas, gas_price, max_fee_per_gas, max_priority_fee_per_gas, receipt_cumulative_gas_used,
-       receipt_effective_gas_price, receipt_gas_used, nonce,
-       CAST(value AS DECIMAL(38,0)) AS value_wei, input, receipt_status, last_modified
-FROM {source}
-QUALIFY row_number() OVER (PARTITION BY hash ORDER BY last_modified DESC NULLS FIRST) = 1
+SELECT * FROM (
+  SELECT block_hash, block_number, block_timestamp, "date" AS tx_date, hash AS hashkey,
+         transaction_index, transaction_type,
+         NULLIF(from_address, '') AS from_address, NULLIF(to_address, '') AS to_address,
+         NULLIF(receipt_contract_address, '') AS receipt_contract_address,
+         gas, gas_price, max_fee_per_gas, max_priority_fee_per_gas, receipt_cumulative_gas_used,
+         receipt_effective_gas_price, receipt_gas_used, nonce,
+         CAST(value AS DECIMAL(38,0)) AS value_wei, input, receipt_status, last_modified
+  FROM {source})
+QUALIFY row_number() OVER (PARTITION BY hashkey ORDER BY {VERSION_ORDER_SQL}) = 1
 """
 
 
