@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainmart.plans.staging import VERSION_ORDER_SQL, staged_sql, typed_from_source, version_tie_breakers
+from chainmart.plans.staging import VERSION_ORDER_SQL, typed_from_source, typed_source_sql, version_tie_breakers
 
 HASH_PATTERN = r"^0x[0-9a-f]{64}$"
 ADDRESS_PATTERN = r"^0x[0-9a-f]{40}$"
@@ -139,7 +139,7 @@ SELECT hash AS hashkey, count(*) AS row_count,
 FROM eth_transactions WHERE hash IS NOT NULL GROUP BY hash HAVING count(*) > 1"""
 
 SUPERSEDED_VERSIONS_SQL = f"""
-WITH t AS ({staged_sql().split("QUALIFY")[0]}),
+WITH t AS ({typed_source_sql()}),
 n AS (
   SELECT hashkey, last_modified, receipt_status, block_number,
          row_number() OVER w AS rn,

@@ -120,10 +120,9 @@ def stg_eth_payloads(parsed: DataFrame) -> DataFrame:
     return stage(parsed.where(F.col("reason").isNull()).select(*STAGED_COLUMNS))
 
 
-def staged_sql(source: str = "eth_transactions") -> str:
-    """Reference SQL of the staged set over a flat source relation."""
+def typed_source_sql(source: str = "eth_transactions") -> str:
+    """Reference SQL of :func:`typed_from_source` over a flat source relation."""
     return f"""
-SELECT * FROM (
   SELECT block_hash, block_number, block_timestamp, "date" AS tx_date, hash AS hashkey,
          transaction_index, transaction_type,
          NULLIF(from_address, '') AS from_address, NULLIF(to_address, '') AS to_address,
@@ -131,10 +130,64 @@ SELECT * FROM (
          gas, gas_price, max_fee_per_gas, max_priority_fee_per_gas, receipt_cumulative_gas_used,
          receipt_effective_gas_price, receipt_gas_used, nonce,
          CAST(value AS DECIMAL(38,0)) AS value_wei, input, receipt_status, last_modified
-  FROM {source})
+  FROM {source}"""
+
+
+def dedup_sql(typed_relation: str) -> str:
+    """Reference SQL of :func:`stage` over a relation of typed rows."""
+    return f"""
+SELECT * FROM ({typed_relation})
 QUALIFY row_number() OVER (PARTITION BY hashkey ORDER BY {VERSION_ORDER_SQL}) = 1
 """
 
 
+def staged_sql(source: str = "eth_transactions") -> str:
+    """Reference SQL of the staged set over a flat source relation."""
+    return dedup_sql(typed_source_sql(source))
+
+
 # Reference SQL: the staged transactions of the source table.
 STG_ETH_SQL = staged_sql()
+
+
+_SQL_TYPES = {
+    "string": "VARCHAR",
+    "bigint": "BIGINT",
+    "timestamp_ntz": "TIMESTAMP",
+    "date": "DATE",
+    "decimal(38,0)": "DECIMAL(38,0)",
+}
+
+
+def parsed_payload_sql(table: str = "tx_landing") -> str:
+    """Reference SQL of :func:`parse_payload_text` over a relation of JSON text payloads."""
+    raw = ",\n         ".join(f"json_extract_string(j, '$.{key}') AS r_{name}" for name, key, _ in STAGED_FIELDS)
+    typed = ",\n         ".join(
+        f"TRY_CAST(r_{name} AS {_SQL_TYPES[typ]}) AS t_{name}" for name, _, typ in STAGED_FIELDS
+    )
+    bad = " OR ".join(f"(r_{name} IS NOT NULL AND t_{name} IS NULL)" for name, _, _ in STAGED_FIELDS)
+    cleaned = ", ".join(
+        f"NULLIF(t_{name}, '') AS {name}" if name in BLANKABLE_ADDRESSES else f"t_{name} AS {name}"
+        for name, _, _ in STAGED_FIELDS
+    )
+    return f"""
+SELECT payload, {cleaned},
+       CASE WHEN payload IS NULL THEN 'null_payload'
+            WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'not_an_object'
+            WHEN {bad} THEN 'bad_value' END AS reason
+FROM (
+  SELECT *, {typed}
+  FROM (
+    SELECT payload, j, {raw}
+    FROM (SELECT payload, CASE WHEN json_valid(payload) THEN CAST(payload AS JSON) END AS j FROM {table})))
+"""
+
+
+def payload_staged_sql(parsed_relation: str) -> str:
+    """Reference SQL: the staged set of the stageable parsed payload rows."""
+    return dedup_sql(f"SELECT {', '.join(STAGED_COLUMNS)} FROM ({parsed_relation}) WHERE reason IS NULL")
+
+
+# Reference SQL: payloads that cannot be staged, and the staged set of the others.
+LANDING_QUARANTINE_SQL = f"SELECT payload, reason FROM ({parsed_payload_sql()}) WHERE reason IS NOT NULL"
+STG_ETH_PAYLOADS_SQL = payload_staged_sql(parsed_payload_sql())
