@@ -84,8 +84,16 @@ def whale_alert(transfers: DataFrame, thresholds: WhaleThresholds = config.DEFAU
     return rank_whales(whale_candidates(transfers, thresholds), thresholds)
 
 
-def gas_price_trends(gas: DataFrame, price: Column) -> DataFrame:
-    """Daily fee statistics per fee model over all transactions, failures included."""
+# Rank accuracy of the approximate median: rank error at most n / MEDIAN_ACCURACY.
+MEDIAN_ACCURACY = 10_000
+
+
+def gas_price_trends(gas: DataFrame, price: Column, exact_median: bool = True) -> DataFrame:
+    """Daily fee statistics per fee model over all transactions, failures included.
+
+    The exact median numbers each group's values across many tasks; with
+    ``exact_median=False`` a quantile sketch (rank error n / MEDIAN_ACCURACY) is used.
+    """
     keys = ["tx_date", "is_eip1559"]
     fee = gas_fee_wei("receipt_gas_used", "receipt_effective_gas_price")
     mean_fee_eth = exact_sum(fee).cast("double") / F.count(fee) / WEI_PER_ETH
@@ -101,7 +109,12 @@ def gas_price_trends(gas: DataFrame, price: Column) -> DataFrame:
             "eip1559_adoption_pct"
         ),
     )
-    medians = exact_quantiles(gas, "gas_cost_usd", {"median_gas_cost_usd": 0.5}, keys)
+    if exact_median:
+        medians = exact_quantiles(gas, "gas_cost_usd", {"median_gas_cost_usd": 0.5}, keys)
+    else:
+        medians = gas.groupBy(*keys).agg(
+            F.percentile_approx("gas_cost_usd", 0.5, MEDIAN_ACCURACY).alias("median_gas_cost_usd")
+        )
     s, m = stats.alias("s"), medians.alias("m")
     cond = F.col("s.tx_date").eqNullSafe(F.col("m.tx_date")) & F.col("s.is_eip1559").eqNullSafe(
         F.col("m.is_eip1559")
