@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from chainmart.operators.dedup import latest_per_key
 from chainmart.plans.staging import version_tie_breakers
-from chainmart.schema import STAGED_COLUMNS
-from chainmart.sources.tables import checkpoint
+from chainmart.schema import STAGED_COLUMNS, STAGED_DDL
+from chainmart.sources.tables import checkpoint, read_or_empty
 
 BUCKET = "hash_bucket"
 
@@ -52,8 +52,8 @@ def table_buckets(spark: SparkSession, path: str) -> int:
 
 
 def read_staged(spark: SparkSession, path: str) -> DataFrame:
-    """The stored staged table with its 22 columns."""
-    return spark.read.parquet(path).select(*STAGED_COLUMNS)
+    """The stored staged table with its 22 columns (empty if no row was ever staged)."""
+    return read_or_empty(spark, path, STAGED_DDL).select(*STAGED_COLUMNS)
 
 
 def merge_into_staged(spark: SparkSession, path: str, delivery_typed: DataFrame) -> DataFrame:

@@ -17,8 +17,10 @@ from pyspark.sql.utils import AnalysisException
 
 from chainmart.config import HIGH_VALUE_FLOOR_WEI
 from chainmart.schema import SOURCE_COLUMNS
+from chainmart.sources.tables import read_or_empty
 
 LOAD_DATE = "load_date"
+LANDING_DDL = f"payload variant, {LOAD_DATE} date"
 
 
 def pack_payloads(source: DataFrame) -> DataFrame:
@@ -69,12 +71,13 @@ def append_to_landing(payloads: DataFrame, landing_path: str, run_date: str | dt
         LOAD_DATE
     ).parquet(landing_path)
     spark = payloads.sparkSession
-    return spark.read.parquet(landing_path).where(F.col(LOAD_DATE) == F.lit(day)).select("payload")
+    landed = read_or_empty(spark, landing_path, LANDING_DDL)
+    return landed.where(F.col(LOAD_DATE) == F.lit(day)).select("payload")
 
 
 def read_landing(spark: SparkSession, landing_path: str) -> DataFrame:
-    """All payloads of a landing table."""
-    return spark.read.parquet(landing_path).select("payload")
+    """All payloads of a landing table (empty if nothing was ever landed)."""
+    return read_or_empty(spark, landing_path, LANDING_DDL).select("payload")
 
 
 def _finished_days(spark: SparkSession, progress_path: str) -> DataFrame | None:
@@ -125,7 +128,7 @@ def backfill_daily_loads(
             .parquet(landing_path)
         )
         loaded = (
-            spark.read.parquet(landing_path)
+            read_or_empty(spark, landing_path, LANDING_DDL)
             .join(F.broadcast(pending.withColumnRenamed("run_date", LOAD_DATE)), LOAD_DATE, "left_semi")
             .groupBy(F.col(LOAD_DATE).alias("run_date"))
             .agg(F.count(F.lit(1)).alias("rows_loaded"))

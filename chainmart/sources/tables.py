@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,6 +62,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty frame of schema ``ddl`` if nothing
+    was ever written there (for example a load that found no rows)."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], ddl)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` under ``name`` as a temporary view without storing it."""
     df.createOrReplaceTempView(name)
