@@ -48,10 +48,10 @@ def ranked(
     earlier = Window.partitionBy(*partition_by).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = checkpoint(
-        counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    )
-    if offsets.count() <= BROADCAST_OFFSETS_MAX_ROWS:
+    offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    # One row per (slice, group): at most slices + groups - 1 rows. Without groups that is
+    # at most the slice count, a static bound; with groups the rows are counted first.
+    if not partition_by or offsets.count() <= BROADCAST_OFFSETS_MAX_ROWS:
         offsets = F.broadcast(offsets)
     t, o = tagged.alias("t"), offsets.alias("o")
     cond = reduce(

@@ -42,7 +42,7 @@ def store_staged(typed: DataFrame, path: str, buckets: int | None = None) -> Dat
     buckets = buckets or default_buckets(spark)
     _dedup_by_bucket(typed, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
     # The bucket count travels with the table (Spark skips folders starting with "_").
-    spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(f"{path}/_layout")
+    spark.range(1).select(F.lit(buckets).alias("buckets")).write.mode("overwrite").parquet(f"{path}/_layout")
     return read_staged(spark, path)
 
 
