@@ -1,8 +1,11 @@
 """The stored staged table and in-place merges of later deliveries into it.
 
 The table is partitioned by a hash bucket of ``hashkey``. Storing it costs one
-shuffle: rows are hash-partitioned by bucket, deduplicated within the bucket, and each
-bucket is written as its own partition. A merge reads only the buckets a delivery
+shuffle: the newest-version window on ``hashkey`` (with its per-task top-1 limit
+before the shuffle, so a hot hash or a heap of exact copies is thinned on every map
+task). The bucket is the same Murmur3 hash modulo the shuffle width that Spark's hash
+partitioner uses, so each shuffle task holds whole buckets and writes one file per
+bucket; the bucket column alone decides correctness either way. A merge reads only the buckets a delivery
 touches, keeps the newest version per hash, and replaces just those partitions.
 
 A merge is idempotent: merging the same delivery again, or rerunning after a stop
@@ -24,16 +27,18 @@ BUCKET = "hash_bucket"
 
 
 def default_buckets(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The shuffle width, so that shuffle tasks and buckets line up."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64("hashkey"), F.lit(buckets)).cast("int"))
+    return df.withColumn(BUCKET, F.pmod(F.hash("hashkey"), F.lit(buckets)).cast("int"))
 
 
 def _dedup_by_bucket(typed: DataFrame, buckets: int) -> DataFrame:
-    clustered = with_bucket(typed.select(*STAGED_COLUMNS), buckets).repartition(buckets, BUCKET)
-    return latest_per_key(clustered, [BUCKET, "hashkey"], "last_modified", version_tie_breakers())
+    rows = with_bucket(typed.select(*STAGED_COLUMNS), buckets)
+    return latest_per_key(rows, "hashkey", "last_modified", version_tie_breakers())
 
 
 def store_staged(typed: DataFrame, path: str, buckets: int | None = None) -> DataFrame:
@@ -68,8 +73,8 @@ def merge_into_staged(spark: SparkSession, path: str, delivery_typed: DataFrame)
     touched = incoming.select(BUCKET).distinct()
     existing = current.join(F.broadcast(touched), BUCKET, "left_semi")
     merged = latest_per_key(
-        existing.select(*STAGED_COLUMNS, BUCKET).unionByName(incoming).repartition(buckets, BUCKET),
-        [BUCKET, "hashkey"],
+        existing.select(*STAGED_COLUMNS, BUCKET).unionByName(incoming),
+        "hashkey",
         "last_modified",
         version_tie_breakers(),
     )
