@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainmart.functions.timeparts import micros_between
 from chainmart.plans.staging import VERSION_ORDER_SQL, typed_from_source, typed_source_sql, version_tie_breakers
 
 HASH_PATTERN = r"^0x[0-9a-f]{64}$"
@@ -57,9 +58,7 @@ def superseded_versions(source: DataFrame) -> DataFrame:
 
 def late_arrival_report(source: DataFrame) -> DataFrame:
     """Per block day: rows, rows delivered more than 24 hours after their block, longest delay."""
-    lag_us = F.unix_micros(F.col("last_modified").cast("timestamp")) - F.unix_micros(
-        F.col("block_timestamp").cast("timestamp")
-    )
+    lag_us = micros_between("block_timestamp", "last_modified")
     return source.groupBy("date").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(F.col("last_modified") > F.col("block_timestamp") + F.expr("INTERVAL 24 HOURS")).alias(

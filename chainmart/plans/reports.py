@@ -19,6 +19,7 @@ from chainmart.functions.numeric import (
     round_half_up as rnd,
     wei_to_eth,
 )
+from chainmart.functions.timeparts import hour_start, week_start
 from chainmart.operators.ledger import two_sided_ledger
 from chainmart.operators.quantiles import exact_quantiles
 from chainmart.operators.ranking import global_top, top_per_group
@@ -188,7 +189,7 @@ def daily_failure_rates(staged: DataFrame) -> DataFrame:
 
 def hourly_network_activity(staged: DataFrame) -> DataFrame:
     """Hourly throughput, gas, value and fee level."""
-    return staged.groupBy(F.date_trunc("hour", "block_timestamp").cast("timestamp_ntz").alias("hour")).agg(
+    return staged.groupBy(hour_start("block_timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("tx_count"),
         F.sum("receipt_gas_used").alias("total_gas_used"),
         rnd(wei_to_eth(exact_sum("value_wei")), 6).alias("total_eth"),
@@ -230,7 +231,7 @@ def wallet_weekly_retention(transfers: DataFrame) -> DataFrame:
     wallet's set small on every task.
     """
     weeks = _known_ledger(transfers).select(
-        "wallet_address", F.to_date(F.date_trunc("week", "block_timestamp")).alias("_week")
+        "wallet_address", week_start("block_timestamp").alias("_week")
     )
     per_wallet = weeks.groupBy("wallet_address").agg(F.collect_set("_week").alias("_weeks"))
     exploded = per_wallet.select(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from chainmart.functions.timeparts import hour_start
 from chainmart.plans import keyed_table, staged_table, staging
 from chainmart.sources.landing import pack_payloads
 from chainmart.sources.tables import checkpoint
@@ -135,7 +136,7 @@ def block_key() -> Column:
 
 
 def hour_key() -> Column:
-    return F.date_trunc("hour", "block_timestamp").cast("timestamp_ntz")
+    return hour_start("block_timestamp")
 
 
 def day_key() -> Column:
