@@ -224,6 +224,7 @@ def wallet_type_history(transfers: DataFrame, whales: DataFrame) -> DataFrame:
 def analytics_sql(ctes: str) -> dict[str, str]:
     """Reference SQL of the pricing, price-series, exact-count and graph queries."""
     from chainmart.plans.marts import marts_sql
+    from chainmart.plans.sqltext import eth, r
 
     whale_body = marts_sql(ctes)["whale_alert"][len(ctes):]
     whales_cte = whale_body[2 : whale_body.rindex(" SELECT * FROM whales")]
@@ -275,6 +276,41 @@ reach AS (
       SELECT r.node, und.dst FROM r JOIN und ON r.other = und.src)
     SELECT * FROM r) GROUP BY node)
 SELECT node AS wallet_address, comp AS component_id, count(*) OVER (PARTITION BY comp) AS component_size FROM reach"""
+    ledger = """plain AS (SELECT * FROM transfers WHERE is_successful AND transfer_type = 'eth_transfer'),
+ledger AS (
+  SELECT from_address AS wallet_address, 'sender' AS role, tx_date, value_wei FROM plain
+  UNION ALL
+  SELECT to_address, 'receiver', tx_date, value_wei FROM plain WHERE to_address IS NOT NULL)"""
+    sent, recv = r(eth("sent"), 6), r(eth("recv"), 6)
+    sql["wallet_type_history"] = ctes + f", {whales_cte}, {ledger}" + f""",
+daily AS (
+  SELECT wallet_address, tx_date AS day, count(*) AS n,
+         sum(CASE WHEN role = 'sender' THEN value_wei ELSE 0 END) AS sent,
+         sum(CASE WHEN role = 'receiver' THEN value_wei ELSE 0 END) AS recv, false AS whale
+  FROM ledger WHERE wallet_address IS NOT NULL AND tx_date IS NOT NULL GROUP BY 1, 2),
+wd AS (
+  SELECT from_address AS wallet_address, tx_date AS day, 0 AS n, CAST(0 AS DECIMAL(38,0)) AS sent,
+         CAST(0 AS DECIMAL(38,0)) AS recv, true AS whale
+  FROM whales WHERE from_address IS NOT NULL AND tx_date IS NOT NULL GROUP BY 1, 2),
+pd AS (
+  SELECT wallet_address, day, sum(n) AS n, sum(sent) AS sent, sum(recv) AS recv, bool_or(whale) AS whale
+  FROM (SELECT * FROM daily UNION ALL SELECT * FROM wd) GROUP BY 1, 2),
+cum AS (
+  SELECT wallet_address, day, sum(n) OVER w AS n, sum(sent) OVER w AS sent, sum(recv) OVER w AS recv,
+         max(CAST(whale AS INTEGER)) OVER w AS whale
+  FROM pd WINDOW w AS (PARTITION BY wallet_address ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+cls AS (
+  SELECT wallet_address, day,
+         CASE WHEN whale = 1 THEN 'whale' WHEN n > 100 THEN 'high_frequency'
+              WHEN {recv} > {sent} * 2.0 THEN 'accumulator' WHEN {sent} > {recv} * 2.0 THEN 'distributor'
+              ELSE 'regular' END AS wallet_type
+  FROM cum WHERE n > 0),
+mk AS (SELECT *, lag(wallet_type) OVER (PARTITION BY wallet_address ORDER BY day) AS prev FROM cls),
+st AS (SELECT * FROM mk WHERE prev IS NULL OR prev <> wallet_type)
+SELECT wallet_address, wallet_type, day AS valid_from,
+       lead(day) OVER (PARTITION BY wallet_address ORDER BY day) AS valid_to,
+       lead(day) OVER (PARTITION BY wallet_address ORDER BY day) IS NULL AS is_current
+FROM st"""
     return sql
 
 
@@ -293,3 +329,4 @@ PRICE_GAP_DAYS_SQL = ANALYTICS_SQL["price_gap_days"]
 HEAVY_HITTER_CONTRACTS_SQL = ANALYTICS_SQL["heavy_hitter_contracts"]
 HOT_WALLET_REACHABILITY_SQL = ANALYTICS_SQL["hot_wallet_reachability"]
 WALLET_TRANSFER_COMPONENTS_SQL = ANALYTICS_SQL["wallet_transfer_components"]
+WALLET_TYPE_HISTORY_SQL = ANALYTICS_SQL["wallet_type_history"]

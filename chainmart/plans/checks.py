@@ -171,6 +171,7 @@ def repeated_keys(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
 
 
 def _unique_checks(model: str, df: DataFrame) -> list[DataFrame]:
+    """Unique-key failure counts of one model (one grouping per declared key)."""
     out = []
     for key in UNIQUE.get(model, []):
         check = "unique" if len(key) == 1 else "unique_combination"
@@ -187,11 +188,30 @@ def _unique_checks(model: str, df: DataFrame) -> list[DataFrame]:
     return out
 
 
-def check_report(models: dict[str, DataFrame]) -> DataFrame:
-    """One row per declared check of the given models: failures and pass/fail status."""
+# Enriched sets with exactly one row per staged row and the same key column.
+ONE_TO_ONE = {"int_eth_gas": "stg_eth", "int_eth_transfers": "stg_eth"}
+
+
+def check_report(models: dict[str, DataFrame], one_to_one: dict[str, str] | None = None) -> DataFrame:
+    """One row per declared check of the given models: failures and pass/fail status.
+
+    ``one_to_one`` maps a model to another whose rows it projects one-to-one (same
+    key); its unique-key check reuses that model's result (default :data:`ONE_TO_ONE`).
+    """
+    same = ONE_TO_ONE if one_to_one is None else one_to_one
     parts = []
+    unique_parts: dict[str, list[DataFrame]] = {}
     for model, df in models.items():
-        parts += _unique_checks(model, df)
+        source = same.get(model)
+        if source in models and source not in same:
+            continue
+        unique_parts[model] = _unique_checks(model, df)
+    for model, df in models.items():
+        source = same.get(model)
+        if model in unique_parts:
+            parts += unique_parts[model]
+        else:
+            parts += [u.withColumn("model", F.lit(model)) for u in unique_parts[source]]
         parts.append(_row_checks(model, df))
     report = reduce(DataFrame.unionByName, parts)
     return report.select(
@@ -266,9 +286,25 @@ def _checks_sql() -> dict[str, str]:
         f"NOT IN ({', '.join(repr(v) for v in ACCEPTED[model][col])}) GROUP BY 3"
         for model, col in CLASSIFIER_COLUMNS
     )
-    return {"not_null_violations": ctes + not_null, "accepted_values_violations": accepted}
+    views["stg_eth"] = STG_ETH_SQL
+    views["int_eth_gas"] = ctes + "SELECT * FROM gas"
+    repeated = " UNION ALL ".join(
+        f"SELECT '{model}' AS model, '{','.join(key)}' AS key_columns, "
+        f"concat_ws(',', {', '.join(f'coalesce(CAST({c} AS VARCHAR), {chr(39)}NULL{chr(39)})' for c in key)}) AS key_value, "
+        f"CAST(count(*) AS BIGINT) AS occurrences FROM ({views[model]}) m "
+        f"{'WHERE ' + key[0] + ' IS NOT NULL ' if len(key) == 1 else ''}"
+        f"GROUP BY {', '.join(key)} HAVING count(*) > 1"
+        for model, keys in UNIQUE.items()
+        for key in keys
+    )
+    return {
+        "not_null_violations": ctes + not_null,
+        "accepted_values_violations": accepted,
+        "unique_key_violations": repeated,
+    }
 
 
 # Reference SQL of the not-NULL and accepted-value violation listings.
 NOT_NULL_VIOLATIONS_SQL = _checks_sql()["not_null_violations"]
 ACCEPTED_VALUES_VIOLATIONS_SQL = _checks_sql()["accepted_values_violations"]
+UNIQUE_KEY_VIOLATIONS_SQL = _checks_sql()["unique_key_violations"]
