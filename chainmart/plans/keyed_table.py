@@ -24,9 +24,9 @@ def _bucket(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def read_keyed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The live rows of the table at ``path``."""
-    return spark.read.parquet(path).where(F.col(LIVE)).select(*columns)
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    """The live rows of the table at ``path``, with the columns they were written with."""
+    return spark.read.parquet(path).where(F.col(LIVE)).drop(LIVE, BUCKET)
 
 
 def replace_keys(

@@ -29,14 +29,14 @@ def _stream(spark, folder, schema):
 
 
 @pytest.mark.parametrize(
-    "key,key_of,compute,columns,sql",
+    "key,key_of,compute,sql",
     [
-        ("block_number", maintain.block_key, marts.block_activity, jobs.MART_COLUMNS["block_activity"], "block"),
-        ("hour", maintain.hour_key, reports.hourly_network_activity, jobs.MART_COLUMNS["hourly_network_activity"], "hour"),
+        ("block_number", maintain.block_key, marts.block_activity, "block"),
+        ("hour", maintain.hour_key, reports.hourly_network_activity, "hour"),
     ],
     ids=["blocks", "hours"],
 )
-def test_restart_and_out_of_order_versions(spark, odd_dir, key, key_of, compute, columns, sql):
+def test_restart_and_out_of_order_versions(spark, odd_dir, key, key_of, compute, sql):
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     folder, staged, ckpt = (os.path.join(root, p) for p in ("in", "stg_eth", "_checkpoint"))
     table = os.path.join(root, "table")
@@ -61,7 +61,7 @@ def test_restart_and_out_of_order_versions(spark, odd_dir, key, key_of, compute,
     ctes = enriched_ctes(merged)
     want_sql = marts_sql(ctes)["block_activity"] if sql == "block" else reports_sql(ctes)["hourly_network_activity"]
     _, want = run_sql(odd_dir, want_sql)
-    got = keyed_table.read_keyed(spark, table, columns).collect()
+    got = keyed_table.read_keyed(spark, table).collect()
     assert normalized(tuple(r) for r in got) == normalized(want)
 
 
