@@ -3,11 +3,13 @@ status corrections and malformed rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainmart.functions.timeparts import micros_between
+from chainmart.operators.dedup import latest_per_key
 from chainmart.plans.staging import VERSION_ORDER_SQL, typed_from_source, typed_source_sql, version_tie_breakers
+from chainmart.sources.tables import checkpoint
 
 HASH_PATTERN = r"^0x[0-9a-f]{64}$"
 ADDRESS_PATTERN = r"^0x[0-9a-f]{40}$"
@@ -33,21 +35,29 @@ def duplicate_source_hashes(source: DataFrame) -> DataFrame:
 
 
 def superseded_versions(source: DataFrame) -> DataFrame:
-    """Every source row deduplication discards, beside the version it keeps."""
-    typed = typed_from_source(source).withColumnRenamed("hashkey", "hash")
-    w = Window.partitionBy("hash").orderBy(F.col("last_modified").desc_nulls_first(), *version_tie_breakers())
-    numbered = typed.select(
-        "hash",
-        "last_modified",
-        "receipt_status",
-        "block_number",
-        F.row_number().over(w).alias("_n"),
-        F.first("last_modified").over(w).alias("kept_last_modified"),
-        F.first("receipt_status").over(w).alias("_kept_status"),
-        F.first("block_number").over(w).alias("_kept_block"),
+    """Every source row deduplication discards, beside the version it keeps.
+
+    Rows get a unique id once (stored, so every branch sees the same ids). The kept
+    row of each hash is the newest-version top-1 (its per-task limit thins a hash with
+    a huge heap of copies before the shuffle); discarded rows are all others, found by
+    an anti join on the unique id, and receive the kept row's values through a join
+    on the hash that AQE can split when one hash holds many rows.
+    """
+    typed = typed_from_source(source)
+    tagged = checkpoint(typed.withColumn("_id", F.monotonically_increasing_id()))
+    kept = latest_per_key(
+        tagged, "hashkey", "last_modified", [*version_tie_breakers(), F.col("_id").asc()]
+    ).select(
+        "_id",
+        F.col("hashkey").alias("_kept_hash"),
+        F.col("last_modified").alias("kept_last_modified"),
+        F.col("receipt_status").alias("_kept_status"),
+        F.col("block_number").alias("_kept_block"),
     )
-    return numbered.where(F.col("_n") > 1).select(
-        F.col("hash").alias("hashkey"),
+    discarded = tagged.join(kept.select("_id"), "_id", "left_anti")
+    paired = discarded.join(kept.drop("_id"), discarded["hashkey"].eqNullSafe(kept["_kept_hash"]))
+    return paired.select(
+        "hashkey",
         "last_modified",
         "kept_last_modified",
         "receipt_status",

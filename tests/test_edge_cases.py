@@ -219,3 +219,18 @@ def test_daily_whale_summary_counts(spark):
     s = reports.daily_whale_summary(m.whales(), m.price).collect()
     by_tier = {r.whale_tier: r for r in s}
     assert by_tier["whale"].alert_count == 1 and by_tier["large_whale"].self_transfer_count == 1
+
+
+def test_superseded_versions_of_a_heap_of_copies(spark):
+    from chainmart.plans import audits
+
+    copies = [row(1) for _ in range(40)]
+    newer = [row(1, receipt_status=0, last_modified=dt.datetime(2024, 1, 5))]
+    only_copies = [row(2) for _ in range(10)]
+    out = audits.superseded_versions(spark.createDataFrame(copies + newer + only_copies, SOURCE_DDL)).collect()
+    by_hash = {}
+    for r in out:
+        by_hash.setdefault(r.hashkey, []).append(r)
+    assert len(by_hash["0x01"]) == 40 and all(r.status_changed for r in by_hash["0x01"])
+    assert {r.kept_last_modified for r in by_hash["0x01"]} == {dt.datetime(2024, 1, 5)}
+    assert len(by_hash["0x02"]) == 9 and not any(r.status_changed or r.block_changed for r in by_hash["0x02"])
