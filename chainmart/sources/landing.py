@@ -17,7 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from chainmart.config import HIGH_VALUE_FLOOR_WEI
 from chainmart.schema import SOURCE_COLUMNS
-from chainmart.sources.tables import read_or_empty
+from chainmart.sources.tables import checkpoint, read_or_empty
 
 LOAD_DATE = "load_date"
 LANDING_DDL = f"payload variant, {LOAD_DATE} date"
@@ -110,7 +110,8 @@ def backfill_daily_loads(
     )
     progress = _finished_days(spark, progress_path)
     pending = calendar if progress is None else calendar.join(progress, "run_date", "left_anti")
-    pending = pending.cache()
+    # Stored so that every later step sees the same pending days, even after a lost executor.
+    pending = checkpoint(pending)
     if pending.count() > 0:
         rows = source.where(
             (F.col("value") > _wei_literal(floor_wei))
@@ -137,6 +138,5 @@ def backfill_daily_loads(
             "run_date", F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded")
         )
         finished.write.mode("append").parquet(progress_path)
-    pending.unpersist()
     done = spark.read.parquet(progress_path)
     return done.join(calendar, "run_date", "left_semi").select("run_date", "rows_loaded")
