@@ -39,22 +39,28 @@ def source_stream(
     return reader.parquet(path)
 
 
-def _drain(writer) -> None:
-    """Process everything available now, then stop (a scheduler reruns the job)."""
+def _drain(writer, every: str | None = None):
+    """Run the stream. By default process everything available now and stop (a
+    scheduler reruns the job); with ``every`` (for example ``"1 minute"``) keep running
+    with that trigger interval and return the running query."""
+    if every:
+        return writer.trigger(processingTime=every).start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+    return query
 
 
-def stream_landing(source: DataFrame, landing_path: str, checkpoint_path: str) -> None:
+def stream_landing(source: DataFrame, landing_path: str, checkpoint_path: str, every: str | None = None):
     """Pack arriving source rows into payloads and append them to the landing table."""
-    _drain(
+    return _drain(
         pack_payloads(source)
         .writeStream.format("parquet")
         .option("path", landing_path)
         .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
+        .outputMode("append"),
+        every,
     )
 
 
@@ -116,8 +122,12 @@ def refresh_after_merge(spark: SparkSession, typed: DataFrame, staged_path: str,
 
 
 def maintain(
-    source: DataFrame, staged_path: str, checkpoint_path: str, derived: Derived | None = None
-) -> None:
+    source: DataFrame,
+    staged_path: str,
+    checkpoint_path: str,
+    derived: Derived | None = None,
+    every: str | None = None,
+):
     """Keep the staged table (and optionally a derived table) current from a source stream."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -128,7 +138,9 @@ def maintain(
         else:
             refresh_after_merge(spark, typed, staged_path, derived)
 
-    _drain(source.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path))
+    return _drain(
+        source.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path), every
+    )
 
 
 def block_key() -> Column:
