@@ -13,7 +13,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from chainmart import jobs
+from chainmart import jobs, session
 
 
 def available_jobs() -> dict[str, object]:
@@ -34,12 +34,16 @@ def main() -> None:
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--input-gb", type=float, help="approximate input size, to size shuffles")
     args = parser.parse_args()
     registry = available_jobs()
     if args.list or not args.job:
         print("\n".join(sorted(registry)))
         return
-    spark = SparkSession.builder.appName(f"chainmart-{args.job}").getOrCreate()
+    if args.input_gb:
+        spark = session.builder(int(args.input_gb * (1 << 30)), f"chainmart-{args.job}").getOrCreate()
+    else:
+        spark = SparkSession.builder.appName(f"chainmart-{args.job}").getOrCreate()
     result = registry[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

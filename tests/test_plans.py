@@ -134,3 +134,11 @@ def test_repartitioning_the_input_changes_nothing(spark, sf001):
     shuffled = src.repartition(13, "nonce")
     assert blocks(src) == blocks(shuffled)
     assert trends(src) == trends(shuffled)
+
+
+def test_recommended_conf_scales_shuffle_width():
+    from chainmart.session import recommended_conf
+
+    assert recommended_conf(0)["spark.sql.shuffle.partitions"] == "8"
+    assert int(recommended_conf(100 * 2**40)["spark.sql.shuffle.partitions"]) == 409600
+    assert recommended_conf(1)["spark.sql.adaptive.skewJoin.enabled"] == "true"
