@@ -3,9 +3,9 @@
 The table is partitioned by a hash bucket of ``hashkey``. Storing it costs one
 shuffle: the newest-version window on ``hashkey`` (with its per-task top-1 limit
 before the shuffle, so a hot hash or a heap of exact copies is thinned on every map
-task). The bucket is the same Murmur3 hash modulo the shuffle width that Spark's hash
-partitioner uses, so each shuffle task holds whole buckets and writes one file per
-bucket; the bucket column alone decides correctness either way. A merge reads only the buckets a delivery
+task). The bucket is the same Murmur3 hash that Spark's hash partitioner uses, modulo a
+divisor of the shuffle width, so each shuffle task holds rows of one bucket and writes
+one file; the bucket column alone decides correctness either way. A merge reads only the buckets a delivery
 touches, keeps the newest version per hash, and replaces just those partitions.
 
 A merge is idempotent: merging the same delivery again, or rerunning after a stop
@@ -26,10 +26,24 @@ from chainmart.sources.tables import checkpoint, read_or_empty
 BUCKET = "hash_bucket"
 
 
+# Upper bound on bucket folders; a wider shuffle writes several files per bucket.
+MAX_BUCKETS = 4096
+
+
+def bucket_count(shuffle_width: int, cap: int = MAX_BUCKETS) -> int:
+    """The largest divisor of the shuffle width not above ``cap``. Because it divides
+    the width, each shuffle task (hash mod width) holds rows of exactly one bucket
+    (hash mod buckets) and writes one file."""
+    for d in range(min(cap, shuffle_width), 0, -1):
+        if shuffle_width % d == 0:
+            return d
+    return 1
+
+
 def default_buckets(spark: SparkSession) -> int:
-    """The shuffle width, so that shuffle tasks and buckets line up."""
+    """Buckets lined up with the session's shuffle width."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return bucket_count(int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def with_bucket(df: DataFrame, buckets: int) -> DataFrame:

@@ -142,3 +142,27 @@ def test_recommended_conf_scales_shuffle_width():
     assert recommended_conf(0)["spark.sql.shuffle.partitions"] == "8"
     assert int(recommended_conf(100 * 2**40)["spark.sql.shuffle.partitions"]) == 409600
     assert recommended_conf(1)["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_bucket_count_divides_the_shuffle_width():
+    from chainmart.plans.staged_table import bucket_count
+
+    assert bucket_count(8) == 8
+    assert bucket_count(409600) == 4096
+    assert bucket_count(200) == 200
+    assert bucket_count(10007) == 1 or 10007 % bucket_count(10007) == 0
+    for width in (7, 96, 5000, 12288):
+        b = bucket_count(width)
+        assert width % b == 0 and b <= 4096
+
+
+def test_staged_table_writes_one_file_per_bucket(spark, sf001):
+    import os
+
+    run = jobs.Run(spark, sf001, "bucket-files")
+    run.staged
+    root = run.path("stg_eth")
+    for d in os.listdir(root):
+        if d.startswith("hash_bucket="):
+            files = [f for f in os.listdir(os.path.join(root, d)) if f.endswith(".parquet")]
+            assert len(files) == 1
