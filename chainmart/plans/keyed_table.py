@@ -48,6 +48,7 @@ def replace_keys(
     except AnalysisException:
         current = None
     if current is not None:
+        # At most one row per bucket, so broadcasting it is bounded by the bucket count.
         touched = fresh.select(BUCKET).distinct()
         kept = current.join(F.broadcast(touched), BUCKET, "left_semi").join(
             keys, current[key].eqNullSafe(keys[key]), "left_anti"

@@ -84,6 +84,7 @@ def merge_into_staged(spark: SparkSession, path: str, delivery_typed: DataFrame)
     current = spark.read.parquet(path)
     buckets = table_buckets(spark, path)
     incoming = with_bucket(delivery_typed.select(*STAGED_COLUMNS), buckets)
+    # At most one row per bucket, so broadcasting it is bounded by the bucket count.
     touched = incoming.select(BUCKET).distinct()
     existing = current.join(F.broadcast(touched), BUCKET, "left_semi")
     merged = latest_per_key(
