@@ -16,7 +16,11 @@ from chainmart.operators.ranking import BROADCAST_OFFSETS_MAX_ROWS, ranked
 
 
 def exact_quantiles(
-    df: DataFrame, value: str, probs: dict[str, float], partition_by: list[str]
+    df: DataFrame,
+    value: str,
+    probs: dict[str, float],
+    partition_by: list[str],
+    spread_by: str | None = None,
 ) -> DataFrame:
     """One row per group with ``_n`` (non-NULL values) and one column per quantile.
 
@@ -24,10 +28,16 @@ def exact_quantiles(
     position p x (n - 1): (hi - pos) x v[lo] + (pos - lo) x v[hi], with lo and hi the
     floor and ceiling of pos (the same rule as Spark's ``percentile``). Groups whose
     values are all NULL are absent.
+
+    ``spread_by`` names a column (ideally unique) that orders equal values, so a long
+    run of one value is still cut into several range slices; quantile values do not
+    depend on that order.
     """
     g = list(partition_by)
-    vals = df.where(F.col(value).isNotNull()).select(*g, F.col(value).cast("double").alias("_v"))
-    numbered = ranked(vals, [F.col("_v").asc()], g, name="_r")
+    extra = [F.col(spread_by).alias("_s")] if spread_by else []
+    vals = df.where(F.col(value).isNotNull()).select(*g, F.col(value).cast("double").alias("_v"), *extra)
+    order = [F.col("_v").asc()] + ([F.col("_s").asc_nulls_first()] if spread_by else [])
+    numbered = ranked(vals, order, g, name="_r")
     sizes = numbered.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
     wanted = sizes.select(
         *g,

@@ -143,7 +143,8 @@ def daily_fee_forecast(gas: DataFrame, horizon: int = 7) -> DataFrame:
     """Exact daily median fee (USD) and a linear-trend-plus-weekday forecast of the next
     ``horizon`` days: (tx_date, median_gas_cost_usd, predicted_gas_cost_usd, is_forecast)."""
     daily = exact_quantiles(
-        gas.where(F.col("tx_date").isNotNull()), "gas_cost_usd", {"median_gas_cost_usd": 0.5}, ["tx_date"]
+        gas.where(F.col("tx_date").isNotNull()), "gas_cost_usd", {"median_gas_cost_usd": 0.5}, ["tx_date"],
+        spread_by="hashkey",
     ).select("tx_date", "median_gas_cost_usd")
     bounds = daily.agg(F.min("tx_date").alias("_first"), F.max("tx_date").alias("_last"))
     future = bounds.select(

@@ -110,7 +110,7 @@ def gas_price_trends(gas: DataFrame, price: Column, exact_median: bool = True) -
         ),
     )
     if exact_median:
-        medians = exact_quantiles(gas, "gas_cost_usd", {"median_gas_cost_usd": 0.5}, keys)
+        medians = exact_quantiles(gas, "gas_cost_usd", {"median_gas_cost_usd": 0.5}, keys, spread_by="hashkey")
     else:
         medians = gas.groupBy(*keys).agg(
             F.percentile_approx("gas_cost_usd", 0.5, MEDIAN_ACCURACY).alias("median_gas_cost_usd")
