@@ -370,7 +370,13 @@ def top_contracts_daily(activity: DataFrame, k: int = 10) -> DataFrame:
 def block_fee_percentiles(staged: DataFrame) -> DataFrame:
     """Exact median and 90th percentile of the effective gas price per block, in gwei."""
     q = exact_quantiles(
-        staged, "receipt_effective_gas_price", {"_p50": 0.5, "_p90": 0.9}, ["block_number"], spread_by="hashkey"
+        staged,
+        "receipt_effective_gas_price",
+        {"_p50": 0.5, "_p90": 0.9},
+        ["block_number"],
+        spread_by="hashkey",
+        # Blocks are many small groups: a sketch bracket is wider than such a group.
+        method="rank",
     )
     ext = (
         staged.where(F.col("receipt_effective_gas_price").isNotNull())
