@@ -34,7 +34,10 @@ def div0(num: str, den: str) -> str:
 
 
 def interpolated(value: str, idx: str, pos: str) -> str:
-    """Aggregate: linear interpolation at fractional position ``pos`` over rows numbered ``idx`` (0-based)."""
+    """Aggregate: linear interpolation at fractional position ``pos`` over rows numbered ``idx`` (0-based).
+
+    The position is a DOUBLE, as in Spark (a decimal literal would make it exact)."""
+    pos = f"CAST(({pos}) AS DOUBLE)"
     lo = f"floor({pos})"
     hi = f"ceil({pos})"
     lo_v = f"max({value}) FILTER (WHERE {idx} = {lo})"
