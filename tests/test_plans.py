@@ -23,27 +23,19 @@ def _plan(df) -> str:
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
-PLANNED = [
-    "stg_eth",
-    "int_eth_gas",
-    "int_eth_transfers",
-    "wallet_ledger",
-    "daily_whale_summary",
-    "top_gas_spenders_daily",
-    "wallet_counterparty_edges",
-    "contract_top_callers",
-    "hourly_network_activity",
-    "wallet_weekly_retention",
-    "daily_sender_concentration",
-    "rolling_7day_gas_trend",
-    "block_fee_percentiles",
-    "daily_active_wallets",
-    "asof_usd_transfers",
-    "approx_unique_counterparties",
-    "heavy_hitter_contracts",
-    "validate_source_rows",
-    "status_corrections",
-]
+def _all_batch_jobs() -> list[str]:
+    import inspect
+
+    names = []
+    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
+        if name.startswith("_") or fn.__module__ != jobs.__name__ or name.startswith("stream_"):
+            continue
+        if list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]:
+            names.append(name)
+    return sorted(names)
+
+
+PLANNED = _all_batch_jobs()
 
 
 @pytest.mark.parametrize("name", PLANNED)
