@@ -18,33 +18,33 @@ def graph_nodes(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFra
     return edges.select(F.explode(F.array(F.col(src), F.col(dst))).alias("node")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) with component = smallest node of its undirected component.
 
-    Min-label propagation with label jumping: each round a node takes the smallest
-    label among itself and its neighbours, then the label of that label. Ends when no
-    label changes.
+    Each round hangs every node's larger neighbours, then its smaller ones, below the
+    smallest node it knows of, so trees flatten and even a long chain takes a number of
+    rounds that grows with the logarithm of its length. Ends only when a round changes no
+    edge; then each edge leads from a node to its component.
     """
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = checkpoint(und.where(F.col("src") != F.col("dst")).distinct())
-    labels = checkpoint(graph_nodes(edges).select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        offered = und.join(labels, und["src"] == labels["node"]).groupBy(und["dst"].alias("node")).agg(
-            F.min("label").alias("_offer")
-        )
-        step = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("_offer", "label")).alias("label")
-        )
-        jumped = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"),
-            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-        )
-        new = checkpoint(jumped)
-        changed = new.join(labels, "node").where(new["label"] != labels["label"]).limit(1).count()
-        labels = new
-        if changed == 0:
+    up, down = F.greatest("src", "dst"), F.least("src", "dst")
+    nodes = graph_nodes(edges)
+    links = checkpoint(edges.where("src != dst").select(up.alias("src"), down.alias("dst")).distinct())
+    state = links.select(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+    while state[0]:
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        lowest = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("_low"))
+        hung = both.where("dst > src").join(lowest, "src").select(F.col("dst").alias("src"), F.col("_low").alias("dst"))
+        hung = hung.unionByName(lowest.where("_low < src").select("src", F.col("_low").alias("dst"))).distinct()
+        lowest = hung.groupBy("src").agg(F.min("dst").alias("_low"))
+        moved = hung.join(lowest, "src").where("dst > _low").select(F.col("dst").alias("src"), F.col("_low").alias("dst"))
+        links = checkpoint(moved.unionByName(lowest.select("src", F.col("_low").alias("dst"))).distinct())
+        before, state = state, links.select(
+            F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))
+        ).first()
+        if before == state:
             break
-    return labels.select("node", F.col("label").alias("component"))
+    labels = links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    return nodes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
 def pagerank(
