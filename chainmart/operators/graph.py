@@ -27,6 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edge; then each edge leads from a node to its component.
     """
     up, down = F.greatest("src", "dst"), F.least("src", "dst")
+    edges = checkpoint(edges.select("src", "dst").distinct())  # read twice below
     nodes = graph_nodes(edges)
     links = checkpoint(edges.where("src != dst").select(up.alias("src"), down.alias("dst")).distinct())
     state = links.select(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
