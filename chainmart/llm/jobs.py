@@ -3,9 +3,14 @@ returns the job's result for the whole table."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from chainmart.llm.decontamination import benchmark_matches
 from chainmart.llm.ngram_join import ngram_groups
+from chainmart.llm.packing import pack, token_pieces
+from chainmart.llm.pii import personal_data
 from chainmart.llm.quality_rules import quality_verdicts
 from chainmart.sources.tables import read_table
 
@@ -19,3 +24,24 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose word sequences overlap by 85 percent or more."""
     return ngram_groups(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items whose text stands in a document, with the place."""
+    return benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's token pieces and their places in training sequences of 2048 tokens.
+
+    ``tokenizer_dir`` holds the tokenizer file; by default, TOKENIZER_DIR names it.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer)
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    return pack(pieces).withColumnRenamed("id", "doc_id").select(columns)
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in the documents, by place."""
+    return personal_data(read_table(spark, data_dir, "documents"))

@@ -12,10 +12,11 @@ piece then takes the place that belongs to its rank among the pieces of its leng
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -26,20 +27,23 @@ from chainmart.llm.frames import stored
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
-ROUNDS = 1200
+ROUNDS = 300
 RATE = 0.15
 # Pieces of one length are numbered in shards of about this many.
 SHARD_ROWS = 100_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 
 # Texts with these are tokenized whole: names of special tokens, and control characters
-# that Python takes for white space and the tokenizer does not.
-_WHOLE = re.compile("<\\||[\x1c-\x1f]")
+# that Python takes for white space and the tokenizer does not. Case is folded before the
+# lookup, as the tokenizer does it, except for the one letter whose small form depends on
+# its place in the word.
+_WHOLE = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
 
 
 class TokenIds:
     """Token ids of texts as little-endian 32-bit bytes, by a tokenizer that never joins
-    text across white space: each different word is tokenized once and then looked up."""
+    text across white space and takes no account of case: each different word is tokenized
+    once and then looked up."""
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
@@ -50,14 +54,14 @@ class TokenIds:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [pack_ids(f"<{len(x)}I", *x.ids) for x in found]
 
     def __call__(self, text: str) -> bytes:
-        if _WHOLE.search(text):
+        if any(x in text for x in _WHOLE):
             return self._encode([text])[0]
-        words = text.split()
+        words = (text if "Σ" in text else text.lower()).split()
         known = self.known
-        new = [w for w in set(words) if w not in known]
+        new = list(set(words).difference(known))
         if new:
             if len(known) + len(new) > CACHED_WORDS:
                 known.clear()
@@ -68,6 +72,12 @@ class TokenIds:
         return b"".join(map(known.__getitem__, words))
 
 
+@cache
+def token_ids(tokenizer_file: str) -> TokenIds:
+    """One per Python process, so that the tasks it runs share the words looked up."""
+    return TokenIds(tokenizer_file)
+
+
 def token_pieces(
     docs: DataFrame,
     tokenizer_file: str,
@@ -86,7 +96,7 @@ def token_pieces(
     size = 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TokenIds(tokenizer_file)
+        encode = token_ids(tokenizer_file)
         end = END_OF_TEXT.to_bytes(4, "little")
         for batch in batches:
             rows, numbers, lengths, sums, held = [], [], [], [], []
