@@ -12,7 +12,8 @@ from chainmart.llm.ngram_join import ngram_groups
 from chainmart.llm.packing import pack, token_pieces
 from chainmart.llm.pii import personal_data
 from chainmart.llm.quality_rules import quality_verdicts
-from chainmart.sources.tables import read_table
+from chainmart.llm.warc import read_archives, write_archives
+from chainmart.sources.tables import new_run_dir, read_table
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +46,11 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """E-mail and IP addresses, card and phone numbers in the documents, by place."""
     return personal_data(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as WARC archives in the shared folder, and list their records as read
+    back from there."""
+    folder = new_run_dir(spark, "page-archives")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    return read_archives(spark, folder, payloads=False).drop("url")
