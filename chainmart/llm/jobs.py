@@ -6,8 +6,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainmart.llm.decontamination import benchmark_matches
+from chainmart.llm.languages import LanguageModel, held_out_fifth, identify_languages, language_counts
+from chainmart.llm.licenses import license_notices
 from chainmart.llm.ngram_join import ngram_groups
 from chainmart.llm.packing import pack, token_pieces
 from chainmart.llm.pii import personal_data
@@ -54,3 +57,16 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "page-archives")
     write_archives(read_table(spark, data_dir, "pages"), folder)
     return read_archives(spark, folder, payloads=False).drop("url")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence statements and notices in the documents."""
+    return license_notices(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of four fifths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    model = LanguageModel(*language_counts(docs.where(~held_out_fifth())))
+    ids = docs.select("doc_id", "text").withColumn("both", F.struct("doc_id", held_out_fifth().alias("held_out")))
+    return identify_languages(ids, model, "both").select("both.*", "lang_pred", "score", "ambiguous")
