@@ -15,6 +15,7 @@ from chainmart.llm.ngram_join import ngram_groups
 from chainmart.llm.packing import pack, token_pieces
 from chainmart.llm.pii import personal_data
 from chainmart.llm.quality_rules import quality_verdicts
+from chainmart.llm.repeats import repeated_passages
 from chainmart.llm.warc import read_archives, write_archives
 from chainmart.sources.tables import new_run_dir, read_table
 
@@ -70,3 +71,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = LanguageModel(*language_counts(docs.where(~held_out_fifth())))
     ids = docs.select("doc_id", "text").withColumn("both", F.struct("doc_id", held_out_fifth().alias("held_out")))
     return identify_languages(ids, model, "both").select("both.*", "lang_pred", "score", "ambiguous")
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that stand in more than one document."""
+    return repeated_passages(read_table(spark, data_dir, "documents"))
