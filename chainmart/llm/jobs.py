@@ -13,6 +13,7 @@ from chainmart.llm.languages import LanguageModel, held_out_fifth, identify_lang
 from chainmart.llm.licenses import license_notices
 from chainmart.llm.ngram_join import ngram_groups
 from chainmart.llm.packing import pack, token_pieces
+from chainmart.llm.perplexity import quality_by_perplexity
 from chainmart.llm.pii import personal_data
 from chainmart.llm.quality_rules import quality_verdicts
 from chainmart.llm.repeats import repeated_passages
@@ -76,3 +77,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that stand in more than one document."""
     return repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents read like those labelled good and not toxic."""
+    trusted = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
+    return quality_by_perplexity(read_table(spark, data_dir, "documents"), trusted)
