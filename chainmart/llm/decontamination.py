@@ -31,7 +31,7 @@ RADIUS = 7
 # so what every task holds stays small.
 ITEMS_PER_PASS = 20_000
 
-_WINDOWS = [8, 10, 12, 15, 19, 24, 30, 38, 48, 60, 75, 94, 118, 148, 185, 232, 290]
+_WINDOWS = [8, 10, 12, 15, 19, 24, 30, 38, 48, 60, 75, 94, 118, 148, 185, 232]
 _BLOCKS = RADIUS + 1
 _U64 = np.uint64
 
@@ -56,17 +56,19 @@ def plain(texts: pa.Array) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(texts), bound, pa.py_buffer(folded.tobytes()))
 
 
-def fingerprints(hashes: np.ndarray, window: int, start: np.ndarray) -> np.ndarray:
-    """SimHash of the ``window`` words from each start."""
-    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-    sums = np.zeros((len(bits) + 1, 64), np.int32)
+def bit_sums(hashes: np.ndarray) -> np.ndarray:
+    """For every word, how many words before it have each bit set. Eight counts share an
+    integer, a byte each: the difference of two rows is right for up to 255 words."""
+    bits = np.unpackbits(hashes.view(np.uint8)).view(_U64).reshape(-1, 8)
+    sums = np.zeros((len(bits) + 1, 8), _U64)
     np.cumsum(bits, axis=0, out=sums[1:])
-    return _majority(sums, window, start)
+    return sums
 
 
-def _majority(sums: np.ndarray, window: int, start: np.ndarray) -> np.ndarray:
-    ones = sums[start + window] - sums[start]
-    return np.packbits(2 * ones > window, axis=1).view(_U64).ravel()
+def fingerprints(sums: np.ndarray, window: int, start: np.ndarray) -> np.ndarray:
+    """SimHash of the ``window`` words from each start: the bits that most of them have."""
+    ones = (sums[start + window] - sums[start]).view(np.uint8)
+    return np.packbits(ones > window // 2, axis=1).view(_U64).ravel()
 
 
 class ItemIndex:
@@ -85,7 +87,7 @@ class ItemIndex:
                 self.grams.append(np.unique(range_hashes(own, start, start + shingle)))
                 sizes = [w for w in _WINDOWS if w + _step(w) - 1 <= n]
                 if sizes:
-                    found = fingerprints(own, sizes[-1], np.arange(n - sizes[-1] + 1))
+                    found = fingerprints(bit_sums(own), sizes[-1], np.arange(n - sizes[-1] + 1))
                     prints.setdefault(sizes[-1], []).append((found, np.full(len(found), item)))
         every = np.concatenate([*self.grams, np.zeros(0, _U64)])
         self.vocabulary, number = np.unique(every, return_counts=True)
@@ -148,15 +150,13 @@ class ItemIndex:
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int, int]]:
         """(text, item, similarity, first word, word after the last) of every item found."""
         for words in words_of(plain(texts), size=1 << 18):
-            bits = np.unpackbits(words.hashes.view(np.uint8)).reshape(-1, 64)
-            sums = np.zeros((len(bits) + 1, 64), np.int32)
-            np.cumsum(bits, axis=0, out=sums[1:])
+            sums = bit_sums(words.hashes)
             text_of_word = words.text_of_word
             number = np.arange(len(words.hashes)) - words.bound[text_of_word]
             seen: dict[tuple[int, int], tuple[float, int, int]] = {}
             for window in self.windows:
                 start = np.flatnonzero((number % _step(window) == 0) & (number + window <= words.counts[text_of_word]))
-                row, items = self.near(window, _majority(sums, window, start))
+                row, items = self.near(window, fingerprints(sums, window, start))
                 for at, item in sorted(set(zip(start[row].tolist(), items.tolist(), strict=True))):
                     text = int(text_of_word[at])
                     low, high = words.bound[text], words.bound[text + 1]
