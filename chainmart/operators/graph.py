@@ -102,6 +102,8 @@ def pagerank(
             delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
             if delta is not None and delta < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_rounds} rounds")
     return ranks.select("node", "rank")
 
 

@@ -69,14 +69,17 @@ def price_gap_days(prices: DataFrame) -> DataFrame:
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.005
+# Sketches that grow with what they hold, for very many groups: 2^16 entries at most, which
+# is a relative standard deviation of about 0.004.
+DISTINCT_LG_SIZE = 16
 
 
-def approx_unique_counterparties(transfers: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_unique_counterparties(transfers: DataFrame, lg_size: int = DISTINCT_LG_SIZE) -> DataFrame:
     """Per ledger wallet: exact ledger rows and a sketch estimate of distinct counterparties."""
     ledger = two_sided_ledger(plain_transfers(transfers))
     return ledger.groupBy("wallet_address").agg(
         F.count(F.lit(1)).alias("total_tx_count"),
-        F.approx_count_distinct("counterparty", rsd).alias("approx_unique_counterparties"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("counterparty", lg_size)).alias("approx_unique_counterparties"),
     )
 
 

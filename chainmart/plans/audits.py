@@ -11,8 +11,8 @@ from chainmart.operators.dedup import latest_per_key
 from chainmart.plans.staging import VERSION_ORDER_SQL, typed_from_source, typed_source_sql, version_tie_breakers
 from chainmart.sources.tables import checkpoint
 
-HASH_PATTERN = r"^0x[0-9a-f]{64}$"
-ADDRESS_PATTERN = r"^0x[0-9a-f]{40}$"
+HASH_PATTERN = r"^0x[0-9a-f]{64}\z"
+ADDRESS_PATTERN = r"^0x[0-9a-f]{40}\z"
 
 
 def distinct_with_null(c: str) -> Column:

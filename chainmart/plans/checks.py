@@ -188,31 +188,11 @@ def _unique_checks(model: str, df: DataFrame) -> list[DataFrame]:
     return out
 
 
-# Enriched sets with exactly one row per staged row and the same key column.
-ONE_TO_ONE = {"int_eth_gas": "stg_eth", "int_eth_transfers": "stg_eth"}
-
-
-def check_report(models: dict[str, DataFrame], one_to_one: dict[str, str] | None = None) -> DataFrame:
-    """One row per declared check of the given models: failures and pass/fail status.
-
-    ``one_to_one`` maps a model to another whose rows it projects one-to-one (same
-    key); its unique-key check reuses that model's result (default :data:`ONE_TO_ONE`).
-    """
-    same = ONE_TO_ONE if one_to_one is None else one_to_one
+def check_report(models: dict[str, DataFrame]) -> DataFrame:
+    """One row per declared check of the given models: failures and pass/fail status."""
     parts = []
-    unique_parts: dict[str, list[DataFrame]] = {}
-    for model, df in models.items():
-        source = same.get(model)
-        if source in models and source not in same:
-            continue
-        unique_parts[model] = _unique_checks(model, df)
     for model, df in models.items():
-        source = same.get(model)
-        if model in unique_parts:
-            parts += unique_parts[model]
-        else:
-            parts += [u.withColumn("model", F.lit(model)) for u in unique_parts[source]]
-        parts.append(_row_checks(model, df))
+        parts += [*_unique_checks(model, df), _row_checks(model, df)]
     report = reduce(DataFrame.unionByName, parts)
     return report.select(
         "model",

@@ -12,9 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from chainmart.sources.tables import checkpoint
+from chainmart.sources.tables import finish_replacement, read_if_written, replace_partitions
 
 BUCKET = "key_bucket"
 LIVE = "is_live"
@@ -43,20 +42,13 @@ def replace_keys(
         F.lit(False).alias(LIVE),
     )
     fresh = live.unionByName(gone).withColumn(BUCKET, _bucket(key, buckets))
-    try:
-        current = spark.read.parquet(path)
-    except AnalysisException:
-        current = None
+    finish_replacement(spark, path, BUCKET)
+    current = read_if_written(spark, path)
     if current is not None:
         # At most one row per bucket, so broadcasting it is bounded by the bucket count.
         touched = fresh.select(BUCKET).distinct()
         kept = current.join(F.broadcast(touched), BUCKET, "left_semi").join(
             keys, current[key].eqNullSafe(keys[key]), "left_anti"
         )
-        fresh = checkpoint(kept.select(*fresh.columns).unionByName(fresh))
-    (
-        fresh.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+        fresh = kept.select(*fresh.columns).unionByName(fresh)
+    replace_partitions(fresh, path, BUCKET)

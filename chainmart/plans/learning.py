@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from chainmart.functions import classify as C
 from chainmart.functions.numeric import wei_to_eth
 from chainmart.operators.quantiles import exact_quantiles
+from chainmart.sources.tables import checkpoint
 
 SEED = 7
 HOLDOUT_BUCKETS = 5  # one hash bucket in five is held out from training
@@ -64,7 +65,7 @@ def failure_features(staged: DataFrame) -> DataFrame:
         F.coalesce(F.col("transaction_type").cast("double"), F.lit(0.0)).alias("f_type"),
         _log1p(F.length(inp)).alias("f_input_length"),
         F.coalesce((inp == C.PLAIN_INPUT).cast("double"), F.lit(0.0)).alias("f_plain"),
-        F.col("receipt_contract_address").isNotNull().cast("double").alias("f_creation"),
+        F.col("to_address").isNull().cast("double").alias("f_creation"),
         _log1p(wei_to_eth("value_wei")).alias("f_value"),
         F.coalesce(F.hour("block_timestamp").cast("double"), F.lit(0.0)).alias("f_hour"),
         F.when(F.col("receipt_status") == 0, 1.0).when(F.col("receipt_status") == 1, 0.0).alias("label"),
@@ -160,6 +161,10 @@ def daily_fee_forecast(gas: DataFrame, horizon: int = 7) -> DataFrame:
             *[(dow == d).cast("double").alias(f"dow{d}") for d in range(2, 8)],
         )
 
+    if not daily.where(F.col("median_gas_cost_usd").isNotNull()).limit(1).count():  # no price at all
+        return daily.select(
+            "*", F.lit(None).cast("double").alias("predicted_gas_cost_usd"), F.lit(False).alias("is_forecast")
+        )
     cols = ["t"] + [f"dow{d}" for d in range(2, 8)]
     hist = features(daily)
     model = Pipeline(
@@ -202,8 +207,11 @@ def anomalous_transfer_scores(transfers: DataFrame, threshold: float = 3.0) -> D
         F.log10(wei_to_eth("value_wei")).alias("_lv"),
         F.hour("block_timestamp").alias("_hour"),
     )
-    per_sender = rows.groupBy("from_address").agg(
-        F.count(F.lit(1)).alias("_n"), F.avg("_lv").alias("_mean"), F.stddev_pop("_lv").alias("_sd")
+    # Stored, so that the join shuffles both sides and can split the busiest sender's rows.
+    per_sender = checkpoint(
+        rows.groupBy("from_address").agg(
+            F.count(F.lit(1)).alias("_n"), F.avg("_lv").alias("_mean"), F.stddev_pop("_lv").alias("_sd")
+        )
     )
     per_pair = rows.groupBy("from_address", "to_address").agg(F.count(F.lit(1)).alias("_pair_n"))
     per_hour = rows.groupBy("from_address", "_hour").agg(F.count(F.lit(1)).alias("_hour_n"))

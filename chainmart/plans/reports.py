@@ -400,16 +400,21 @@ def block_fee_percentiles(staged: DataFrame) -> DataFrame:
 
 def daily_active_wallets(staged: DataFrame) -> DataFrame:
     """Exact daily distinct senders, receivers and wallets (either side)."""
-    both = staged.select(
-        "tx_date", "from_address", "to_address", F.explode(F.array("from_address", "to_address")).alias("_addr")
+    sides = F.array(
+        F.struct(F.col("from_address").alias("address"), F.lit(True).alias("sent")),
+        F.struct(F.col("to_address").alias("address"), F.lit(False).alias("sent")),
     )
-    return both.groupBy("tx_date").agg(
-        F.count_distinct("from_address").alias("distinct_senders"),
-        F.count_distinct("to_address").alias("distinct_receivers"),
-        F.count_distinct("_addr").alias("distinct_wallets"),
+    wallets = (
+        staged.select("tx_date", F.inline(sides))
+        .groupBy("tx_date", "address")
+        .agg(F.bool_or("sent").alias("sender"), F.bool_or(~F.col("sent")).alias("receiver"))
+    )
+    known = F.col("address").isNotNull()
+    return wallets.groupBy("tx_date").agg(
+        F.count_if(known & F.col("sender")).alias("distinct_senders"),
+        F.count_if(known & F.col("receiver")).alias("distinct_receivers"),
+        F.count_if(known).alias("distinct_wallets"),
     )
-
-
 
 
 def reports_sql(ctes: str) -> dict[str, str]:

@@ -8,9 +8,9 @@ divisor of the shuffle width, so each shuffle task holds rows of one bucket and
 one file; the bucket column alone decides correctness either way. A merge reads only the buckets a delivery
 touches, keeps the newest version per hash, and replaces just those partitions.
 
-A merge is idempotent: merging the same delivery again, or rerunning after a stop
-half-way through replacing partitions, yields the same table, because the newest
-version of every hash wins whichever partitions were already replaced.
+A merge is idempotent: merging the same delivery again yields the same table, because the
+newest version of every hash wins. After a stop half-way through replacing partitions, the
+next merge first completes the replacement from the rows stored for it.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from chainmart.operators.dedup import latest_per_key
 from chainmart.plans.staging import version_tie_breakers
 from chainmart.schema import STAGED_COLUMNS, STAGED_DDL
-from chainmart.sources.tables import checkpoint, read_or_empty
+from chainmart.sources.tables import finish_replacement, read_or_empty, replace_partitions
 
 BUCKET = "hash_bucket"
 
@@ -31,19 +31,22 @@ MAX_BUCKETS = 4096
 
 
 def bucket_count(shuffle_width: int, cap: int = MAX_BUCKETS) -> int:
-    """The largest divisor of the shuffle width not above ``cap``. Because it divides
-    the width, each shuffle task (hash mod width) holds rows of exactly one bucket
-    (hash mod buckets) and writes one file."""
-    for d in range(min(cap, shuffle_width), 0, -1):
-        if shuffle_width % d == 0:
-            return d
-    return 1
+    """A divisor of the shuffle width, so that each shuffle task (hash mod width) holds rows
+    of exactly one bucket (hash mod buckets) and writes one file. Where the width has no
+    divisor between half of what is wanted and all of it, the wanted number itself, and
+    storing the table deals its rows by bucket once more."""
+    wanted = min(cap, shuffle_width)
+    return next((d for d in range(wanted, wanted // 2, -1) if shuffle_width % d == 0), wanted)
+
+
+def _shuffle_width(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def default_buckets(spark: SparkSession) -> int:
     """Buckets lined up with the session's shuffle width."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return bucket_count(int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
+    return bucket_count(_shuffle_width(spark))
 
 
 def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
@@ -59,7 +62,10 @@ def store_staged(typed: DataFrame, path: str, buckets: int | None = None) -> Dat
     """Deduplicate typed rows and replace the staged table at ``path``; return it."""
     spark = typed.sparkSession
     buckets = buckets or default_buckets(spark)
-    _dedup_by_bucket(typed, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    rows = _dedup_by_bucket(typed, buckets)
+    if _shuffle_width(spark) % buckets:
+        rows = rows.repartition(buckets, BUCKET)
+    rows.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
     # The bucket count travels with the table (Spark skips folders starting with "_").
     spark.range(1).select(F.lit(buckets).alias("buckets")).write.mode("overwrite").parquet(f"{path}/_layout")
     return read_staged(spark, path)
@@ -81,6 +87,7 @@ def merge_into_staged(spark: SparkSession, path: str, delivery_typed: DataFrame)
     Unknown hashes are inserted, a newer version replaces the current one, an older
     one changes nothing, and no row is deleted.
     """
+    finish_replacement(spark, path, BUCKET)
     current = spark.read.parquet(path)
     buckets = table_buckets(spark, path)
     incoming = with_bucket(delivery_typed.select(*STAGED_COLUMNS), buckets)
@@ -93,12 +100,5 @@ def merge_into_staged(spark: SparkSession, path: str, delivery_typed: DataFrame)
         "last_modified",
         version_tie_breakers(),
     )
-    # Materialise first: the merged rows must not be read from the partitions being replaced.
-    merged = checkpoint(merged)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    replace_partitions(merged, path, BUCKET)
     return read_staged(spark, path)

@@ -65,10 +65,39 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """The Parquet table at ``path``, or an empty frame of schema ``ddl`` if nothing
     was ever written there (for example a load that found no rows)."""
+    found = read_if_written(spark, path)
+    return spark.createDataFrame([], ddl) if found is None else found
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was ever written there. Any other
+    fault in reading it is raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], ddl)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def replace_partitions(df: DataFrame, path: str, by: str) -> None:
+    """Replace the partitions (column ``by``) of the table at ``path`` that ``df`` has rows of.
+
+    Spark removes a partition's old files before the new ones are in place. So the new rows
+    are first written beside the table; :func:`finish_replacement` can put them in place
+    again after a stop at any point.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/_pending")
+    finish_replacement(df.sparkSession, path, by)
+
+
+def finish_replacement(spark: SparkSession, path: str, by: str) -> None:
+    """Complete a replacement that was stopped half-way, if there is one."""
+    pending = read_if_written(spark, f"{path}/_pending")
+    if pending is not None and pending.limit(1).count():
+        writer = pending.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(by).parquet(path)
+        spark.createDataFrame([], pending.schema).write.mode("overwrite").parquet(f"{path}/_pending")
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

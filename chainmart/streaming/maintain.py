@@ -23,7 +23,7 @@ from pyspark.sql.utils import AnalysisException
 from chainmart.functions.timeparts import hour_start
 from chainmart.plans import keyed_table, staged_table, staging
 from chainmart.sources.landing import pack_payloads
-from chainmart.sources.tables import checkpoint
+from chainmart.sources.tables import checkpoint, read_if_written
 
 
 def source_stream(
@@ -99,7 +99,9 @@ def refresh_after_merge(spark: SparkSession, typed: DataFrame, staged_path: str,
     """Merge one batch into staging and replace the derived rows of every affected key.
 
     Affected keys are those of the batch's rows and of the staged versions they may
-    supersede (a corrected version can move a transaction to another block or day).
+    supersede (a corrected version can move a transaction to another block or day). They
+    are stored beside the derived table until its rows are replaced: when a batch that was
+    stopped after the merge is run again, the superseded versions are gone, but not their keys.
     """
     typed = checkpoint(typed)
     affected = typed.select(derived.key_of().alias(derived.key))
@@ -108,17 +110,16 @@ def refresh_after_merge(spark: SparkSession, typed: DataFrame, staged_path: str,
         hashes = typed.select(F.col("hashkey").alias("_h")).distinct()
         old = current.join(hashes, current["hashkey"].eqNullSafe(hashes["_h"]), "left_semi")
         affected = affected.unionByName(old.select(derived.key_of().alias(derived.key)))
-    # Stored before the merge rewrites the staged partitions it was read from.
-    affected = checkpoint(affected.distinct())
+    unfinished = f"{derived.path}/_affected"
+    left = read_if_written(spark, unfinished)
+    affected = checkpoint((affected if left is None else affected.unionByName(left)).distinct())
+    affected.write.mode("overwrite").parquet(unfinished)
     merge_batch(spark, staged_path, typed)
     staged = staged_table.read_staged(spark, staged_path)
     keyed = staged.withColumn("_key", derived.key_of())
-    scope = keyed.join(
-        F.broadcast(affected) if affected.count() <= 1_000_000 else affected,
-        keyed["_key"].eqNullSafe(affected[derived.key]),
-        "left_semi",
-    ).drop("_key")
+    scope = keyed.join(affected, keyed["_key"].eqNullSafe(affected[derived.key]), "left_semi").drop("_key")
     keyed_table.replace_keys(spark, derived.path, derived.key, affected, derived.compute(scope), derived.buckets)
+    affected.limit(0).write.mode("overwrite").parquet(unfinished)
 
 
 def maintain(

@@ -136,16 +136,14 @@ def test_recommended_conf_scales_shuffle_width():
     assert recommended_conf(1)["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 
-def test_bucket_count_divides_the_shuffle_width():
+def test_no_shuffle_width_gives_few_buckets():
     from chainmart.plans.staged_table import bucket_count
 
     assert bucket_count(8) == 8
     assert bucket_count(409600) == 4096
     assert bucket_count(200) == 200
-    assert bucket_count(10007) == 1 or 10007 % bucket_count(10007) == 0
-    for width in (7, 96, 5000, 12288):
-        b = bucket_count(width)
-        assert width % b == 0 and b <= 4096
+    for width in (7, 96, 5000, 7451, 10007, 12288, 37253, 372530):
+        assert min(width, 4096) // 2 < bucket_count(width) <= 4096
 
 
 def test_staged_table_writes_one_file_per_bucket(spark, sf001):
