@@ -34,6 +34,8 @@ PERCENT = 85
 BLOCK = 1024
 # A set is split anew at most so often; after that its small parts are indexed as well.
 SPLITS = 12
+# Size of the bitmap of keys by which tasks tell most sets that need no comparison.
+KEY_BITS = 1 << 24
 
 _U64 = np.uint64
 
@@ -257,6 +259,18 @@ def ngram_groups(
     )
 
 
+def _key_bitmap(keys: DataFrame) -> np.ndarray:
+    """A bitmap with a bit for each key, by its remainder. It has a fixed size; the more keys
+    there are, the more others share their bits."""
+    place = F.pmod("key", F.lit(KEY_BITS))
+    words = keys.groupBy((place / 64).cast("int").alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(key, {KEY_BITS}) % 64 as int))")).alias("bits")
+    )
+    table, found = np.zeros(KEY_BITS // 64, np.int64), words.toArrow()
+    table[found.column("word").to_numpy()] = found.column("bits").to_numpy()
+    return table.view(_U64)
+
+
 def _exact_links(
     source: DataFrame, sets: DataFrame, families: DataFrame, n: int, percent: int, block: int
 ) -> DataFrame:
@@ -266,9 +280,9 @@ def _exact_links(
     size band and key into blocks of about half that size, and every two blocks that can
     hold a link are compared, each pair as a group of its own.
     """
-    first = sets.where("n > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("n").alias("n"))
+    first = sets.where("n > 0").groupBy("key").agg(F.first("n").alias("n"))
     limits = band_limits(percent)
-    members = families.join(first, F.col("node") == F.col("key")).select("key", "id", "n", F.col("component").alias("family"))
+    members = families.join(first, F.col("node") == F.col("key")).select("key", "n", F.col("component").alias("family"))
     bands = F.array_size(F.filter(F.array(*[F.lit(int(x)) for x in limits]), lambda x: x < F.col("n")))
     members = stored(members.withColumn("band", bands), "ngram-families")
     counts = members.groupBy("family", "band").agg(F.count("*").alias("size"))
@@ -294,20 +308,23 @@ def _exact_links(
             F.transform(others(-1), lambda j: pair(2 * F.col("band") - 1, j, part)),
         )
     )
-    wanted = members.join(plans, "family").select("id", "key", groups.alias("groups"))
+    wanted = members.join(plans, "family").select("key", groups.alias("groups"))
+    bitmap = _key_bitmap(members)
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            keys = np.asarray(batch.column(1))
             for words in words_of(batch.column(0), fold=True):
                 grams, bound = ngram_sets(words, n)
-                part = slice(words.first, words.first + words.texts)
-                right = pa.array(set_keys(grams, bound) == keys[part])
+                keys = set_keys(grams, bound)
+                place = keys % KEY_BITS
+                listed = (bitmap[place // 64] >> (place % 64).astype(_U64)) & _U64(1) == 1
+                listed[listed] = [not (k in seen or seen.add(k)) for k in keys[listed].tolist()]
                 binary = pa.LargeBinaryArray.from_buffers(
                     pa.large_binary(), words.texts, [None, pa.py_buffer(bound * 8), pa.py_buffer(grams.tobytes())]
                 )
-                columns = [batch.column(1)[part], batch.column(2)[part], binary.cast(pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["key", "groups", "grams"]).filter(right)
+                columns = [pa.array(keys), binary.cast(pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "grams"]).filter(pa.array(listed))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _complete_groups(batches):
@@ -328,9 +345,9 @@ def _exact_links(
                 )
 
     return (
-        source.join(wanted, "id")
-        .select("text", "key", "groups")
-        .mapInArrow(contents, "key long, groups array<long>, grams binary")
+        source.select("text")
+        .mapInArrow(contents, "key long, grams binary")
+        .join(wanted, "key")
         .select(F.explode("groups").alias("group"), "key", "grams")
         .repartition("group")
         .sortWithinPartitions("group")
