@@ -1,14 +1,17 @@
 """Judging documents by how well a language model of trusted text predicts them.
 
-The model is an interpolated n-gram model with modified Kneser-Ney smoothing over classes of
-characters (each small letter is a class, all capitals together are another). Its
-counts are added up on the executors over all trusted documents. With a fixed number of
-classes the table of counts has a fixed largest size, so every task can hold the resulting
-probabilities, and scoring needs no shuffle of the documents' n-grams.
-
-A document is kept if its perplexity lies between two quantiles of the trusted documents in
-its language: text that is too surprising is noise, and text that is too predictable repeats
-itself.
+The model is an interpolated bigram model over words with modified Kneser-Ney smoothing. A
+text's log-probability is written as a sum of one weight for each of its words and word
+pairs, relative to unknown words, so that what the model has not seen adds nothing. Scoring
+is then one join on the n-gram: weights and documents' n-grams are dealt to shards by hash,
+and neither the vocabulary nor the counts have to fit into a task or the driver.
+
+In a shard, n-grams are told apart by 32 bits of their hash. An unseen one takes the weight of
+another with a chance of the shard's share of the model in 2^32, below one in a hundred.
+
+A document is kept if its perplexity is at most a high quantile of the trusted documents in
+its language. Those come from the fifth that the model has not learned from; it finds any
+text that it has learned too easy.
 """
 
 from __future__ import annotations
@@ -17,101 +20,182 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainmart.llm.frames import stored
-from chainmart.llm.words import slices, sums_between, text_buffers
-
-ORDER = 4
-LOW, HIGH = 0.002, 0.99
-
-# Classes: blank, a to z, capital, digit, stop, other punctuation, symbol, then for bytes
-# above ASCII one class of first bytes and eight of the others.
-_CLASS = np.full(256, 30, np.int64)
-_CLASS[:33] = 0
-_CLASS[97:123] = np.arange(1, 27)
-_CLASS[65:91] = 27
-_CLASS[48:58] = 28
-_CLASS[list(b".,")] = 29
-_CLASS[list(b"#*$%&|<>")] = 31
-_CLASS[0xC0:] = 32
-_CLASS[0x80:0xC0] = 33 + np.arange(64) % 8
-CLASSES = 41
-
-
-def _ngrams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first text, n-gram keys, where each text's keys begin and end) for runs of texts."""
-    buffer, offsets = text_buffers(texts)
-    for low, high in slices(offsets):
-        data = _CLASS[buffer[offsets[low] : offsets[high]]]
-        bound = offsets[low : high + 1] - offsets[low]
-        key = np.zeros(max(0, len(data) - ORDER + 1), np.int64)
-        for k in range(ORDER):
-            key = key * CLASSES + data[k : k + len(key)]
-        text = np.repeat(np.arange(high - low), np.diff(bound))
-        inside = text[: len(key)] == text[len(text) - len(key) :]
-        yield low, key[inside], np.searchsorted(text[: len(key)][inside], np.arange(high - low + 1))
-
-
-def ngram_counts(trusted: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Counts of all n-grams of the trusted texts, with one axis for each position."""
+from chainmart.llm.languages import held_out_fifth
+from chainmart.llm.words import mix, sums_between, words_of
+
+HIGH = 0.995
+# Bytes of text whose n-grams make up a shard, and the least number of shards.
+SHARD_BYTES, MIN_SHARDS = 1 << 26, 256
+
+_SLICE_BYTES = 1 << 22
+_START, _END = np.uint64(1), np.uint64(2)
+_U64 = np.uint64
+# Weights are whole numbers of this unit, so that sums don't depend on their order.
+_UNIT = 1 << 20
+
+
+def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(number of the first text, tokens, text of each token) for runs of texts: the hashes
+    of each text's words, between a start and an end mark."""
+    for words in words_of(texts, fold=True, size=_SLICE_BYTES):
+        marks = np.stack([words.bound[:-1], words.bound[1:]], 1).ravel()
+        tokens = np.insert(words.hashes, marks, np.tile([_START, _END], words.texts))
+        yield words.first, tokens, np.repeat(np.arange(words.texts), words.counts + 2)
+
+
+def _pairs(tokens: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(n-gram, place of its first token) of every pair of neighbours; ``_pair`` for arrays."""
+    at = np.flatnonzero(text[1:] == text[:-1])
+    before = tokens[at]
+    return (before << _U64(17) | before >> _U64(47)) ^ tokens[at + 1], at
+
+
+def _pair(before: str, word: str) -> Column:
+    turned = F.shiftleft(before, 17).bitwiseOR(F.shiftrightunsigned(before, 47))
+    return turned.bitwiseXOR(F.col(word))
+
+
+def pair_counts(trusted: DataFrame, text_col: str = "text") -> DataFrame:
+    """(before, word, n): how often each word follows another in the trusted texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES**ORDER, np.int64)
         for batch in batches:
-            for _, keys, _ in _ngrams(batch.column(0)):
-                found, times = np.unique(keys, return_counts=True)
-                total[found] += times
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["ngram", "n"])
-
-    summed = trusted.select(F.col(text_col).alias("text")).mapInArrow(count, "ngram long, n long")
-    table = summed.groupBy("ngram").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(CLASSES**ORDER, np.int64)
-    counts[table.column("ngram").to_numpy()] = table.column("n").to_numpy()
-    return counts.reshape((CLASSES,) * ORDER)
-
-
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """What is taken off a count of 0, 1, 2, and 3 or more."""
-    n1, n2, n3, n4 = (np.count_nonzero(counts == k) for k in range(1, 5))
+            for _, tokens, text in _tokens(batch.column(0)):
+                pairs, at = _pairs(tokens, text)
+                _, first, times = np.unique(pairs, return_index=True, return_counts=True)
+                columns = [tokens[at[first]].view(np.int64), tokens[at[first] + 1].view(np.int64), times]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["before", "word", "n"])
+
+    found = trusted.select(F.col(text_col).alias("text")).mapInArrow(count, "before long, word long, n long")
+    return found.groupBy("before", "word").agg(F.sum("n").alias("n"))
+
+
+def _discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
+    """What is taken off a count of 1, 2, and 3 or more, from how many counts are 1 to 4."""
     if not (n1 and n2 and n3):
-        return np.array([0, 0.5, 0.5, 0.5])
+        return [0.5, 0.5, 0.5]
     share = n1 / (n1 + 2 * n2)
     off = [1 - 2 * share * n2 / n1, 2 - 3 * share * n3 / n2, 3 - 4 * share * n4 / n3]
-    return np.array([0, *(min(max(x, 0.05), k) for k, x in enumerate(off, 1))])
+    return [min(max(x, 0.05), k - 0.05) for k, x in enumerate(off, 1)]
 
 
-def probabilities(counts: np.ndarray) -> np.ndarray:
-    """Probability of each class (last axis) after each context, by interpolated modified
-    Kneser-Ney smoothing: shorter contexts count in how many ways they are extended."""
-    if counts.ndim == 1:
-        lower = np.full(len(counts), 1 / len(counts))
-    else:
-        lower = probabilities((counts > 0).sum(0))
-    off = _discounts(counts)[np.minimum(counts, 3)]
-    total = counts.sum(-1, keepdims=True)
-    seen = np.maximum(total, 1)
-    found = (counts - off) / seen + off.sum(-1, keepdims=True) / seen * lower
-    return np.where(total > 0, found, lower)
+def _how_many(count: str) -> list[Column]:
+    return [F.count_if(F.col(count) == k) for k in range(1, 5)]
 
 
-def perplexities(docs: DataFrame, counts: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, perplexity) of every whole text; null for texts shorter than an n-gram."""
-    surprise = -np.log(probabilities(counts)).astype(np.float32).ravel()
-    kind = docs.schema[id_col].dataType.simpleString()
+def _less(count: str, off: list[float]) -> Column:
+    """The count without its discount."""
+    taken = F.when(F.col(count) == 1, off[0]).when(F.col(count) == 2, off[1]).otherwise(off[2])
+    return F.col(count) - taken
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, keys, bound in _ngrams(batch.column(1)):
-                n = np.diff(bound)
-                total = sums_between(np.round(surprise[keys].astype(np.float64) * (1 << 20)), bound) / (1 << 20)
-                value = pa.array(np.exp(total / np.maximum(n, 1)), mask=n == 0)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(n)), value], names=["id", "perplexity"])
 
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return source.mapInArrow(score, f"id {kind}, perplexity double").withColumnRenamed("id", id_col)
+def ngram_weights(counts: DataFrame) -> tuple[DataFrame, float]:
+    """((ngram, weight) of all words and pairs, log-probability of an unknown word).
+
+    A word's weight is its own log-probability over that of an unknown word, plus what is
+    left for unseen followers; a pair's is what it adds to both.
+    """
+    counts = stored(counts, "pair-counts")
+    as_before = F.struct(F.col("before").alias("token"), "n", F.lit(0).alias("ways"))
+    as_word = F.struct(F.col("word").alias("token"), F.lit(None).cast("long").alias("n"), F.lit(1).alias("ways"))
+    tokens = counts.select(F.inline(F.array(as_before, as_word))).groupBy("token").agg(
+        F.sum("n").alias("total"),
+        F.count_if(F.col("n") == 1).alias("ones"),
+        F.count_if(F.col("n") == 2).alias("twos"),
+        F.count_if(F.col("n") > 2).alias("more"),
+        F.sum("ways").alias("ways"),
+    )
+    tokens = stored(tokens, "token-counts")
+    off = _discounts(*counts.agg(*_how_many("n")).first())
+    *few, known, ways = tokens.agg(*_how_many("ways"), F.count_if(F.col("ways") > 0), F.sum("ways")).first()
+    off_ways = _discounts(*few)
+    if not ways:
+        return counts.select(F.col("n").alias("ngram"), F.lit(0.0).alias("weight")), 0.0
+    taken = off_ways[0] * few[0] + off_ways[1] * few[1] + off_ways[2] * (known - few[0] - few[1])
+    unknown = taken / ways / (known + 1)
+    spared = (off[0] * F.col("ones") + off[1] * F.col("twos") + off[2] * F.col("more")) / F.col("total")
+    share = F.when(F.col("ways") > 0, _less("ways", off_ways) / ways).otherwise(0.0) + unknown
+    tokens = tokens.select("token", "total", spared.alias("spared"), share.alias("share"))
+    single = F.log(F.col("share") / unknown) + F.coalesce(F.log("spared"), F.lit(0.0))
+    before = tokens.select(F.col("token").alias("before"), "total", "spared")
+    word = tokens.select(F.col("token").alias("word"), "share")
+    lower = F.col("spared") * F.col("share")
+    pairs = counts.join(before, "before").join(word, "word").select(
+        _pair("before", "word").alias("ngram"), F.log((_less("n", off) / F.col("total") + lower) / lower).alias("weight")
+    )
+    return tokens.select(F.col("token").alias("ngram"), single.alias("weight")).unionByName(pairs), float(np.log(unknown))
+
+
+def _lists(values: np.ndarray, bound: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bound.astype(np.int32)), pa.array(values))
+
+
+def _sharded_ngrams(shards: int):
+    """N-grams of the texts, by shard: ``ids`` of the texts that have some, for each the
+    number of different n-grams (``sizes``) and of pairs (``pairs``), then the n-grams, and
+    how often the text has each."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = np.asarray(batch.column(0))
+            for first, tokens, text in _tokens(batch.column(1)):
+                pairs, at = _pairs(tokens, text)
+                ngram, owner = np.concatenate([tokens, pairs]), np.concatenate([text, text[at]])
+                _, pick, times = np.unique(ngram ^ mix(owner.astype(_U64)), return_index=True, return_counts=True)
+                shard = (ngram[pick] >> _U64(32)).astype(np.int64) % shards
+                run = shard * (len(text) + 1) + owner[pick]
+                order = np.argsort(run, kind="stable")
+                pick, times, shard, run = pick[order], times[order], shard[order], run[order]
+                start = np.flatnonzero(np.append(True, run[1:] != run[:-1]))
+                runs = np.flatnonzero(np.append(True, np.diff(shard[start]) != 0))
+                run_bound, bound = np.append(runs, len(start)), np.append(start[runs], len(run))
+                low = (ngram[pick] & _U64(0xFFFFFFFF)).astype(np.int64) - (1 << 31)
+                n_pairs = np.add.reduceat(times * (pick >= len(tokens)), start)
+                columns = [pa.array(shard[start[runs]].astype(np.int32)), _lists(ids[first + owner[pick[start]]], run_bound)]
+                columns += [_lists(x.astype(np.int32), run_bound) for x in (np.diff(np.append(start, len(run))), n_pairs)]
+                columns += [_lists(x.astype(np.int32), bound) for x in (low, times)]
+                yield pa.RecordBatch.from_arrays(columns, names=["shard", "ids", "sizes", "pairs", "ngrams", "times"])
+
+    return cut
+
+
+def _scores(texts: pa.Table, weights: pa.Table) -> pa.Table:
+    """For one shard, what its n-grams add to the log-probability of each text."""
+    ids, sizes, pairs, ngrams, times = (
+        np.concatenate([np.asarray(x.flatten()) for x in texts.column(c).chunks] or [np.zeros(0, np.int64)])
+        for c in ("ids", "sizes", "pairs", "ngrams", "times")
+    )
+    known, weight = np.asarray(weights.column("ngram")), np.asarray(weights.column("weight"))
+    total = np.zeros(len(ids), np.int64)
+    if len(known):
+        order = np.argsort(known, kind="stable")
+        known, weight = known[order], weight[order]
+        at = np.minimum(np.searchsorted(known, ngrams), len(known) - 1)
+        total = sums_between(np.where(known[at] == ngrams, weight[at], 0) * times, np.append(0, np.cumsum(sizes)))
+    return pa.table({"key": ids.astype(np.int64), "total": total, "n": pairs.astype(np.int64)})
+
+
+def perplexities(docs: DataFrame, counts: DataFrame, key: str = "key", text_col: str = "text") -> DataFrame:
+    """(key, perplexity) of every whole text by a model of :func:`pair_counts`. ``key`` is a
+    long integer; rows that share it must have the same text. Texts without words are left out."""
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    shards = max(MIN_SHARDS, size // SHARD_BYTES)
+    weights, unknown = ngram_weights(counts)
+    dealt = weights.select(
+        (F.shiftrightunsigned("ngram", 32) % shards).cast("int").alias("shard"),
+        (F.col("ngram").bitwiseAND(F.lit(0xFFFFFFFF)) - F.lit(1 << 31)).cast("int").alias("ngram"),
+        F.round(F.col("weight") * _UNIT).cast("int").alias("weight"),
+    )
+    source = docs.select(F.col(key).alias("key"), F.col(text_col).alias("text")).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    lists = "ids array<long>, sizes array<int>, pairs array<int>, ngrams array<int>, times array<int>"
+    ngrams = source.mapInArrow(_sharded_ngrams(shards), f"shard int, {lists}")
+    scores = ngrams.groupBy("shard").cogroup(dealt.groupBy("shard")).applyInArrow(_scores, "key long, total long, n long")
+    summed = scores.groupBy("key").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+    return summed.select(F.col("key").alias(key), F.exp(-F.col("total") / _UNIT / F.col("n") - unknown).alias("perplexity"))
 
 
 def quality_by_perplexity(
@@ -120,31 +204,32 @@ def quality_by_perplexity(
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
-    low: float = LOW,
     high: float = HIGH,
 ) -> DataFrame:
     """(id, perplexity, kept) of every document, by a model of the documents whose ids
     ``trusted_ids`` lists.
 
-    A language without trusted documents, and a null one, take the quantiles of all trusted
-    documents. A text too short to score is not kept; without trusted documents none is.
+    A language without trusted documents, and a null one, take the limit of all trusted
+    documents; where none is held out of learning, the learned ones set it. A text without
+    words has no perplexity and is not kept; without trusted documents none is.
     """
     ids = trusted_ids.select(F.col(id_col).alias("_trusted")).where("_trusted IS NOT NULL").distinct()
-    trusted = docs.join(ids, F.col(id_col) == F.col("_trusted"), "left_semi")
-    keyed = docs.select(F.struct(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).alias("both"), text_col)
-    scored = perplexities(keyed, ngram_counts(trusted, text_col), "both", text_col).select("both.*", "perplexity")
-    scored = stored(scored, "perplexities")
+    keyed = docs.select(
+        F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("key")
+    )
+    trusted = keyed.join(ids, F.col("id") == F.col("_trusted"), "left_semi")
+    learned = pair_counts(trusted.where(~held_out_fifth("id")))
+    scored = stored(keyed.drop("text").join(perplexities(keyed, learned), "key", "left").drop("key"), "perplexities")
     known = scored.join(ids, F.col("id") == F.col("_trusted"), "left_semi")
-    limits = F.percentile_approx("perplexity", F.array(F.lit(low), F.lit(high)), F.lit(10_000)).alias("limits")
-    by_lang = known.where("lang IS NOT NULL").groupBy("lang").agg(limits)
-    overall = known.agg(limits.alias("overall"))
-    bounds = F.coalesce("limits", "overall")
+
+    def limit(of: Column) -> Column:
+        return F.percentile_approx(of, F.lit(high), F.lit(10_000))
+
+    value = F.col("perplexity")
+    highest = F.coalesce(limit(F.when(held_out_fifth("id"), value)), limit(value))
+    by_lang = known.where("lang IS NOT NULL").groupBy("lang").agg(highest.alias("own"))
     return (
         scored.join(by_lang, "lang", "left")
-        .join(F.broadcast(overall), F.lit(True), "left")
-        .select(
-            F.col("id").alias(id_col),
-            "perplexity",
-            F.coalesce(F.col("perplexity").between(bounds[0], bounds[1]), F.lit(False)).alias("kept"),
-        )
+        .join(F.broadcast(known.agg(highest.alias("overall"))), F.lit(True), "left")
+        .select(F.col("id").alias(id_col), "perplexity", F.coalesce(value <= F.coalesce("own", "overall"), F.lit(False)).alias("kept"))
     )

@@ -1,38 +1,64 @@
 from __future__ import annotations
 
 import math
+import random
+from collections import Counter
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from chainmart.llm.jobs import document_perplexity
-from chainmart.llm.perplexity import CLASSES, ORDER, _CLASS, ngram_counts, perplexities, probabilities, quality_by_perplexity
-
-
-def test_probabilities_sum_to_one_after_every_context():
-    rng = np.random.default_rng(3)
-    for shape in ((7,), (6, 6), (5, 5, 5), (4, 4, 4, 4)):
-        counts = rng.poisson(0.7, shape) * rng.integers(0, 5, shape)
-        p = probabilities(counts)
-        assert (p > 0).all() and np.allclose(p.sum(-1), 1)
-
-
-def test_perplexity_equals_a_plain_sum(spark):
-    texts = ["The cat sat on the mat.", "the DOG, the log", "ab", None, "", "Äpfel & Öl | 123 der die das", "x" * 3000]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    counts = ngram_counts(docs)
-    p = probabilities(counts)
-    plain = {}
-    total = 0
-    for i, text in enumerate(texts):
-        c = [int(_CLASS[b]) for b in (text or "").encode()]
-        grams = [tuple(c[k : k + ORDER]) for k in range(len(c) - ORDER + 1)]
-        total += len(grams)
-        plain[i] = math.exp(-sum(math.log(p[g]) for g in grams) / len(grams)) if grams else None
-    assert counts.sum() == total and counts.shape == (CLASSES,) * ORDER
-    for r in perplexities(docs, counts).collect():
-        assert (r.perplexity is None) == (plain[r.doc_id] is None)
-        assert plain[r.doc_id] is None or math.isclose(r.perplexity, plain[r.doc_id], rel_tol=1e-4)
+from chainmart.llm.perplexity import pair_counts, perplexities, quality_by_perplexity
+
+
+def discounts(counts):
+    n = Counter(counts)
+    if not (n[1] and n[2] and n[3]):
+        return lambda c: 0.5 if c else 0
+    y = n[1] / (n[1] + 2 * n[2])
+    off = [min(max(k - (k + 1) * y * n[k + 1] / n[k], 0.05), k - 0.05) for k in (1, 2, 3)]
+    return lambda c: off[min(c, 3) - 1] if c else 0
+
+
+def plain_model(texts):
+    """Probability of a word after another, worked out from the definition."""
+    pairs = Counter()
+    for text in texts:
+        words = ["<s>", *(text or "").lower().split(), "</s>"]
+        pairs.update(zip(words, words[1:]))
+    ways, total = Counter(w for _, w in pairs), Counter()
+    for (v, _), n in pairs.items():
+        total[v] += n
+    off, off_ways = discounts(pairs.values()), discounts(ways.values())
+    rest = sum(off_ways(n) for n in ways.values()) / len(pairs)
+
+    def probability(v, w):
+        lower = (ways[w] - off_ways(ways[w])) / len(pairs) + rest / (len(ways) + 1)
+        if not total[v]:
+            return lower
+        spared = sum(off(n) for (x, _), n in pairs.items() if x == v) / total[v]
+        return (pairs[v, w] - off(pairs[v, w])) / total[v] + spared * lower
+
+    return probability, ways
+
+
+def invented_texts(n):
+    rng = random.Random(4)
+    return [" ".join(f"W{int(rng.paretovariate(0.7)) % 60}" for _ in range(rng.randrange(1, 40))) for _ in range(n)]
+
+
+def test_perplexity_equals_the_definition(spark):
+    trusted, others = invented_texts(60), [*invented_texts(90)[60:], "never seen words", "w1", None, "", " \n "]
+    p, ways = plain_model(trusted)
+    assert math.isclose(sum(p("w1", w) for w in ways) + p("w1", "never"), 1)
+    frame = spark.createDataFrame(list(enumerate(trusted + others)), "key long, text string").repartition(3)
+    found = {r.key: r.perplexity for r in perplexities(frame, pair_counts(frame.where("key < 60"))).collect()}
+    for i, text in enumerate(trusted + others):
+        words = ["<s>", *(text or "").lower().split(), "</s>"]
+        if len(words) == 2:
+            assert i not in found
+            continue
+        surprise = -sum(math.log(p(v, w)) for v, w in zip(words, words[1:])) / (len(words) - 1)
+        assert math.isclose(found[i], math.exp(surprise), rel_tol=1e-4), text
 
 
 def test_clean_documents_stay_and_much_junk_goes(spark, data_root):
@@ -40,7 +66,8 @@ def test_clean_documents_stay_and_much_junk_goes(spark, data_root):
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     found = document_perplexity(spark, folder).join(labels, "doc_id")
     share = F.avg(F.col("kept").cast("int"))
-    assert found.where("quality = 1 AND toxic = 0").agg(share).first()[0] > 0.97
+    unseen = found.where(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0)
+    assert unseen.where("quality = 1 AND toxic = 0").agg(share).first()[0] > 0.97
     assert found.where("quality = 0").agg(share).first()[0] < 0.6
 
 
