@@ -29,7 +29,7 @@ from chainmart.llm.words import mix, sums_between, words_of
 
 HIGH = 0.995
 # Bytes of text whose n-grams make up a shard, and the least number of shards.
-SHARD_BYTES, MIN_SHARDS = 1 << 26, 256
+SHARD_BYTES, MIN_SHARDS = 1 << 26, 64
 
 _SLICE_BYTES = 1 << 22
 _START, _END = np.uint64(1), np.uint64(2)
