@@ -34,34 +34,20 @@ _MANIFEST = "file string, records long, bytes long, sha256 string"
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
 
-def with_originals(pages: DataFrame, min_bytes: int = REVISIT_BYTES) -> DataFrame:
-    """(page_id, url, payload, payload_bytes, digest, refers_to) of every page. ``refers_to``
-    is the largest page id with an equal payload of at least ``min_bytes``, or null for that
-    page itself and for short payloads; the payload of a page that refers is left out."""
+def pages_and_references(pages: DataFrame, min_bytes: int = REVISIT_BYTES) -> DataFrame:
+    """A row with url, payload and payload_bytes for every page, and for each page that shares
+    a payload of at least ``min_bytes`` with a page of larger id another row, whose
+    ``refers_to`` is the largest such id. Both have page_id and digest.
+
+    Sorted together, a page's reference stands beside it, so payloads move only once.
+    """
     payload = F.coalesce("html", F.lit(""))
-    named = pages.select(
-        "page_id",
-        "url",
-        payload.alias("payload"),
-        F.octet_length(payload).cast("long").alias("payload_bytes"),
-        F.sha1(payload.cast("binary")).alias("digest"),
-    )
-    originals = (
-        named.where(F.col("payload_bytes") >= min_bytes)
-        .groupBy("digest")
-        .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
-        .where("copies > 1")
-        .select("digest", "original")
-    )
-    refers = F.when(F.col("original") != F.col("page_id"), F.col("original"))
-    return named.join(originals, "digest", "left").select(
-        "page_id",
-        "url",
-        F.when(refers.isNull(), F.col("payload")).alias("payload"),
-        "payload_bytes",
-        "digest",
-        refers.alias("refers_to"),
-    )
+    size = F.octet_length(payload).cast("long")
+    named = pages.select("page_id", "url", payload.alias("payload"), size.alias("payload_bytes"), F.sha1(payload.cast("binary")).alias("digest"))
+    long = named.where(F.col("payload_bytes") >= min_bytes).select("page_id", "digest")
+    originals = long.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1")
+    references = long.join(originals.drop("copies"), "digest").where("refers_to != page_id")
+    return named.unionByName(references, allowMissingColumns=True)
 
 
 def _record_id(page: int | None, digest: str) -> str:
@@ -138,9 +124,15 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, archive, done = TaskContext.get().partitionId(), None, []
+        reference = None
         for batch in batches:
             for low in range(0, batch.num_rows, 200):
                 for page in batch.slice(low, 200).to_pylist():
+                    if page["refers_to"] is not None:
+                        reference = page
+                        continue
+                    if reference and all(reference[k] == page[k] for k in ("page_id", "digest")):
+                        page |= {"refers_to": reference["refers_to"], "payload": None}
                     archive = archive or _Archive(f"{folder}/archives", f"pages-{shard:06d}-{len(done):04d}.warc.gz", date)
                     archive.add(_page_record(page, date))
                     if archive.size >= file_bytes:
@@ -151,7 +143,8 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
         if done:
             yield pa.RecordBatch.from_pylist(done)
 
-    ordered = with_originals(pages).repartitionByRange("page_id").sortWithinPartitions("page_id", "url", "digest")
+    order = ["page_id", "digest", F.col("refers_to").asc_nulls_last(), "url"]
+    ordered = pages_and_references(pages).repartitionByRange("page_id").sortWithinPartitions(*order)
     return write_table(ordered.mapInArrow(write, _MANIFEST), f"{folder}/manifest")
 
 
