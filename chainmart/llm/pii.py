@@ -5,13 +5,15 @@ Plain forms are found on the text as it is. Disguised ones are found on a rewrit
 look-alike and full-width characters become the ASCII ones they imitate, "(at)" and "[dot]"
 become "@" and ".", and digits spelled as words become digits. Every character of the
 rewritten text remembers which characters of the original it came from, so what is found
-there is mapped back. Disguised finds that touch a plain one are dropped.
+there is mapped back. A plain find shows up there again and is listed once; a disguised one
+that reaches beyond it is listed too, as the plain one may be only a fragment of it.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -135,14 +137,17 @@ def disguised_spans(text: str) -> list[tuple[str, int, int]]:
     return [(kind, new.start[a], new.end[b - 1]) for kind, a, b in plain_spans(new.text)]
 
 
+def _inside(spans: list[tuple[int, int]], start: int, end: int) -> bool:
+    """Whether one of the spans, which are in order and apart, holds all from start to end."""
+    at = bisect_right(spans, start, key=lambda x: x[0])
+    return at > 0 and end <= spans[at - 1][1]
+
+
 def personal_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
     """(plain spans, all spans) of a text, in characters, ends exclusive."""
     plain = plain_spans(text)
-    more, taken = [], list(plain)
-    for kind, a, b in disguised_spans(text):
-        if all(b <= x or y <= a for _, x, y in taken):
-            more.append((kind, a, b))
-            taken.append((kind, a, b))
+    known = {kind: [(a, b) for k, a, b in plain if k == kind] for kind in KINDS}
+    more = [x for x in disguised_spans(text) if not _inside(known[x[0]], *x[1:])]
     return plain, sorted(plain + more, key=lambda x: (x[1], KINDS.index(x[0])))
 
 

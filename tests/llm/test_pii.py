@@ -53,6 +53,20 @@ def test_disguised_finds_map_back_to_the_original():
         assert (kind, text.index(part), text.index(part) + len(part)) in every, (text, every)
 
 
+def test_a_plain_fragment_does_not_hide_the_disguised_whole():
+    for text, fragment in {
+        "ask mаria@example.com now": "ria@example.com",  # Cyrillic a
+        "ask maria@example.cоm now": "maria@example.c",  # Cyrillic o
+        "ask maria@example.com [dot] au now": "maria@example.com",
+    }.items():
+        plain, every = personal_spans(text)
+        at = text.index(fragment)
+        assert plain == [("email", at, at + len(fragment))]
+        assert sorted(every) == sorted({*plain, ("email", 4, len(text) - 4)})
+        assert masked(text) == "ask <email> now"
+    assert personal_spans("é joe@example.com, 10.1.2.3 ｘ")[1] == [("email", 2, 17), ("ip", 19, 27)]
+
+
 def test_plain_language_is_left_alone():
     for text in ("we met at noon", "a dot on the map", "one two three four", "at two or three (at) most", "Überall at the end."):
         assert personal_spans(text) == ([], [])
