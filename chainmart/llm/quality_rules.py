@@ -4,9 +4,7 @@ documents that fail simple measures of their own text or have too little left.
 Lines are compared by the hash of their words, with A-Z taken as a-z. A line is boilerplate
 of a host when more than ``max_documents`` of its documents hold it. Copies of one document
 share all their lines without those lines being boilerplate; they are left to
-deduplication. So a line also has to stand in at least ``min_places`` different places
-(position in the text and number of lines), which copies don't give it. The places are kept
-as bits of one integer, so counting a line takes a few bytes however common it is.
+deduplication. So documents whose other lines are all the same count as one.
 """
 
 from __future__ import annotations
@@ -31,7 +29,6 @@ from chainmart.llm.words import (
 
 MIN_WORDS = 50
 MAX_DOCUMENTS = 20
-MIN_PLACES = 12
 MIN_LEFT = 0.3
 
 _SYMBOLS = np.zeros(256, bool)
@@ -105,49 +102,46 @@ def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for words in words_of(batch.column(2), fold=True):
             start, _, first, last = _lines(words)
             text = np.searchsorted(words.bound, first, "right") - 1
-            lines = np.bincount(text, minlength=words.texts)
-            number = np.arange(len(text)) - (np.cumsum(lines) - lines)[text]
             line = range_hashes(words.hashes, first, last)
             salted = line ^ mix(text.astype(np.uint64))
             _, later = repeated(salted)
-            place = mix(number.astype(np.uint64) * np.uint64(1 << 32) + lines[text].astype(np.uint64)) >> np.uint64(58)
             once = ~later
             # a line's words count once for each time it stands in the text
             order = np.argsort(salted, kind="stable")
             groups = np.flatnonzero(np.concatenate([[True], salted[order][1:] != salted[order][:-1]])) if len(order) else order
-            n_words = np.zeros(len(text), np.int64)
+            n_words, rest = np.zeros(len(text), np.int64), np.zeros(len(text), np.uint64)
             if len(order):
                 n_words[order[groups]] = np.add.reduceat((last - first)[order], groups)
+                # sums of hashes, which wrap around
+                share, total = mix(line), np.zeros(words.texts, np.uint64)
+                np.add.at(total, text, share)
+                rest[order[groups]] = total[text[order[groups]]] - np.add.reduceat(share[order], groups)
             take = pa.array(text[once] + words.first)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).take(take),
                     batch.column(1).take(take),
                     pa.array(line[once].view(np.int64)),
-                    pa.array((np.uint64(1) << place[once]).view(np.int64)),
+                    pa.array(rest[once].view(np.int64)),
                     pa.array(n_words[once]),
                 ],
-                names=["key", "host", "line", "place", "n"],
+                names=["key", "host", "line", "rest", "n"],
             )
 
 
 def document_lines(docs: DataFrame, key: str, host_col: str, text_col: str) -> DataFrame:
-    """(key, host, line, place, n): the different lines of every document, hashed, with the
-    number of words they make up in it."""
+    """(key, host, line, rest, n): the different lines of every document, hashed, with a hash
+    of its other lines in any order, and the number of words they make up in it."""
     host = F.coalesce(F.xxhash64(F.col(host_col)), F.lit(0))
     return docs.select(F.col(key).alias("key"), host.alias("host"), F.col(text_col).alias("text")).mapInArrow(
-        _line_batches, "key long, host long, line long, place long, n long"
+        _line_batches, "key long, host long, line long, rest long, n long"
     )
 
 
-def boilerplate(lines: DataFrame, max_documents: int = MAX_DOCUMENTS, min_places: int = MIN_PLACES) -> DataFrame:
-    """(host, line) of the lines that too many documents of a host share."""
-    return (
-        lines.groupBy("host", "line")
-        .agg(F.count("*").alias("documents"), F.bit_or("place").alias("places"))
-        .where((F.col("documents") > max_documents) & (F.bit_count("places") >= min_places))
-        .select("host", "line")
-    )
+def boilerplate(lines: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """(host, line) of the lines that too many different documents of a host share."""
+    documents = lines.groupBy("host", "line").agg(F.count_distinct("rest").alias("documents"))
+    return documents.where(F.col("documents") > max_documents).select("host", "line")
 
 
 def shared_lines(
@@ -156,12 +150,11 @@ def shared_lines(
     host_col: str = "source",
     text_col: str = "text",
     max_documents: int = MAX_DOCUMENTS,
-    min_places: int = MIN_PLACES,
 ) -> DataFrame:
     """(key, lines, n_removed): each document's boilerplate lines and the words they hold."""
     lines = document_lines(docs, key, host_col, text_col)
     return (
-        lines.join(boilerplate(lines, max_documents, min_places), ["host", "line"])
+        lines.join(boilerplate(lines, max_documents), ["host", "line"])
         .groupBy("key")
         .agg(F.collect_set(F.struct("line", "n")).alias("found"))
         .select(
@@ -178,7 +171,6 @@ def quality_verdicts(
     text_col: str = "text",
     host_col: str = "source",
     max_documents: int = MAX_DOCUMENTS,
-    min_places: int = MIN_PLACES,
     min_left: float = MIN_LEFT,
 ) -> DataFrame:
     """One row per document: its measures, whether they fail (``base_failed``), the words in
@@ -195,7 +187,7 @@ def quality_verdicts(
         F.col(host_col).alias("host"),
         F.xxhash64(id_col, text_col, host_col).alias("key"),
     )
-    removed = shared_lines(keyed, "key", "host", "text", max_documents, min_places).select("key", "n_removed")
+    removed = shared_lines(keyed, "key", "host", "text", max_documents).select("key", "n_removed")
     measured = text_measures(keyed.select(F.struct("id", "key").alias("both"), "text"), "both")
     measured = measured.select(F.col("id.id").alias(id_col), "id.key", *measured.columns[1:])
     n_removed = F.coalesce("n_removed", F.lit(0))
@@ -237,14 +229,13 @@ def apply_quality_rules(
     text_col: str = "text",
     host_col: str = "source",
     max_documents: int = MAX_DOCUMENTS,
-    min_places: int = MIN_PLACES,
     min_left: float = MIN_LEFT,
 ) -> DataFrame:
     """The documents that stay by the rules of :func:`quality_verdicts`, with all their
     columns, and with the shared lines taken out of their texts."""
     key, lines, removed = (free_name(docs.columns, x) for x in ("row_key", "shared_lines", "removed_words"))
     keyed = docs.withColumn(key, F.xxhash64(text_col, host_col))
-    found = shared_lines(keyed, key, host_col, text_col, max_documents, min_places)
+    found = shared_lines(keyed, key, host_col, text_col, max_documents)
     found = found.select(F.col("key").alias(key), F.col("lines").alias(lines))
     joined = keyed.join(found, key, "left").withColumn(lines, F.coalesce(lines, F.array().cast("array<long>")))
     names = [x.rpartition(" ")[0].strip() for x in MEASURES.split(",")]

@@ -54,6 +54,18 @@ def test_documents_left_with_little_besides_shared_lines_go(docs):
     assert all(rows[300 + i].kept and rows[300 + i].n_removed == 0 for i in range(60))  # copies are no boilerplate
 
 
+def test_pages_of_one_layout_lose_their_shared_lines(spark):
+    rows = [(i, f"Our daily news\n{unique_words(i, 70)}\nAll about us", "a") for i in range(21)]
+    rows += [(100 + i, f"Our weekly news\n{unique_words(i, 70)}", "b") for i in range(20)]
+    rows += [(200 + i, f"Our weekly news\n{unique_words(0, 70)}", "b") for i in range(30)]  # copies of one page
+    rows += [(300 + i, f"{unique_words(400, 140)}\n{unique_words(i, 55)}", "c") for i in range(21)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    removed = {r.doc_id: r.n_removed for r in quality_verdicts(docs).collect()}
+    assert all(n == (6 if i < 100 else 0 if i < 300 else 140) for i, n in removed.items())
+    texts = {r.doc_id: r.text for r in apply_quality_rules(docs).collect()}
+    assert texts[3] == unique_words(3, 70) + "\n" and max(texts) == 229
+
+
 def test_applying_takes_shared_lines_out_and_keeps_columns(docs):
     wide = docs.withColumn("row_key", F.lit(1)).withColumn("Shared_Lines", F.lit("x"))
     out = apply_quality_rules(wide)
