@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainmart.llm.frames import stored
+from chainmart.llm.frames import free_name, stored
 from chainmart.llm.words import Words, mix, range_hashes, words_of
 from chainmart.operators.graph import connected_components
 
@@ -357,8 +357,13 @@ def _exact_links(
 
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents with the smallest id of their group, with all their columns; of rows
-    that repeat both id and text, one stays."""
-    groups = ngram_groups(docs, id_col, text_col, **options)
-    first = stored(groups.where(F.col(id_col) == F.col("component_id")).select(id_col), "ngram-kept")
-    kept = docs.join(first.distinct(), id_col, "left_semi").select(*docs.columns)
-    return kept.dropDuplicates([id_col, text_col]) if first.count() > first.distinct().count() else kept
+    that repeat both id and text, one stays. Rows without an id are told apart by their text
+    and come after all others."""
+    key = free_name(docs.columns, "row_key")
+    by_text = F.xxhash64(text_col).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    keyed = docs.withColumn(key, F.coalesce(F.col(id_col).cast("long"), by_text))
+    groups = ngram_groups(keyed, key, text_col, **options)
+    first = stored(groups.where(F.col(key) == F.col("component_id")).select(key), "ngram-kept")
+    kept = keyed.join(first.distinct(), key, "left_semi")
+    kept = kept.dropDuplicates([key, text_col]) if first.count() > first.distinct().count() else kept
+    return kept.select(*docs.columns)

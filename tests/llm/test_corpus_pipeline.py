@@ -25,3 +25,11 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     assert set(rows) == {*range(20), 30, 35}
     assert rows[35].text.endswith(" <email>") and rows[35].n_chars == len(rows[35].text)
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(rows)
+
+
+def test_a_copy_with_a_fifth_more_text_is_a_near_copy(spark):
+    words = [f"w{i}" for i in range(604)]
+    other = [f"x{w}" for w in words]
+    texts = {1: words[:494], 2: words, 3: other, 4: other[:474]}  # 490 and 470 of 600 sequences in common
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [1, 3, 4]

@@ -84,5 +84,14 @@ def test_one_document_of_each_group_stays_with_its_columns(spark, rows):
     assert sorted(r.doc_id for r in out.collect()) == sorted({c for _, _, c in brute_force(rows)})
 
 
+def test_documents_without_an_id_stay_unless_they_are_copies(spark):
+    text = lambda k: " ".join(f"u{k}x{i}" for i in range(50))
+    rows = [(None, text(0)), (None, text(1)), (None, text(1)), (7, text(2)), (None, text(2) + " more"), (-3, text(3)), (None, None)]
+    out = one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string").withColumn("row_key", F.lit("x")))
+    assert out.columns == ["doc_id", "text", "row_key"]
+    got = sorted(((r.doc_id, r.text) for r in out.collect()), key=str)
+    assert got == sorted([(None, text(0)), (None, text(1)), (7, text(2)), (-3, text(3)), (None, None)], key=str)
+
+
 def test_empty_table(spark):
     assert ngram_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
