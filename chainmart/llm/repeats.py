@@ -6,7 +6,9 @@ passage has the same minimisers wherever it stands, and one of at least ``min_wo
 has one in its first half that is followed by CORE words of the passage. The suffixes are
 sorted across the cluster by those words and what follows them; neighbours with the same
 core are then extended word by word to the right and to the left. Sorting once by what
-follows and once by what precedes puts the longest match of either side next to it.
+follows and once by what precedes puts the longest match of either side next to it. The
+first and last suffix of every partition are compared again among themselves, since the
+neighbour of either can be in another partition.
 
 Words next to the core are compared by one byte of their hash, so that a suffix takes under
 a hundred bytes. An end can therefore lie a word too far, with a chance of 1 in 255 for each
@@ -27,6 +29,8 @@ from chainmart.llm.words import range_hashes, words_of
 
 MIN_WORDS = 50
 _SEED_WORDS = 5
+_SUFFIX = "core long, after binary, before binary, id long, at long"
+_COMPARED = f"{_SUFFIX}, first long, last long, other long, edge boolean"
 _U64 = np.uint64
 
 
@@ -97,7 +101,8 @@ def _common(column: pa.Array, width: int) -> np.ndarray:
 
 def _neighbours(min_words: int):
     """Rows that share their core with a neighbour in the sorted order, with the stretch
-    (``first`` to ``last``, both null if too short) and the id of the better neighbour."""
+    (``first`` to ``last``, both null if too short) and the id of the better neighbour; and
+    the partition's first and last row in any case, marked as ``edge``."""
     core = min_words // 2
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,12 +136,15 @@ def _neighbours(min_words: int):
             # the first row was reported with the batch before unless it starts one, and the
             # last waits for the batch after
             low, high = (1 if held is not None and held.num_rows > 1 else 0), n - (batch is not None)
-            rows = np.flatnonzero(shared[low:high]) + low
+            edge = np.zeros(n, bool)
+            edge[0], edge[-1] = low == 0, batch is None or (n == 1 and low == 0)
+            rows = np.flatnonzero((shared | edge)[low:high]) + low
             take = pa.array(rows)
             columns = [c.take(take) for c in table.columns[:5]]
             columns += [pa.array(x[rows], mask=~found[rows]) for x in (first, last)]
-            columns.append(pa.array(other.take(take).to_pylist(), other.type, mask=~found[rows]))
-            yield pa.RecordBatch.from_arrays(columns, names=["core", "after", "before", "id", "at", "first", "last", "other"])
+            columns += [pa.array(other.take(take).to_pylist(), other.type, mask=~found[rows]), pa.array(edge[rows])]
+            names = ["core", "after", "before", "id", "at", "first", "last", "other", "edge"]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
             held = table.slice(max(0, n - 2)) if batch is not None else None
 
     return compare
@@ -171,15 +179,21 @@ def repeated_passages(
     passages; a row that repeats another shares all of its text with it.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
-    schema = "core long, after binary, before binary, id long, at long"
-    spans = "first long, last long, other long"
     compare = _neighbours(min_words)
-    suffixes = source.mapInArrow(_suffixes(min_words), schema)
-    by_next = suffixes.repartitionByRange("core", "after", "id").sortWithinPartitions("core", "after", "before", "id")
-    shared = stored(by_next.mapInArrow(compare, f"{schema}, {spans}"), "shared-suffixes")
-    again = shared.select("core", "after", "before", "id", "at").repartitionByRange("core", "before", "id")
-    by_previous = again.sortWithinPartitions("core", "before", "after", "id").mapInArrow(compare, f"{schema}, {spans}")
-    found = shared.unionByName(by_previous).where("first IS NOT NULL").select("id", F.struct("first", "last", "other").alias("span"))
+
+    def compared(suffixes: DataFrame, order: list[str], label: str) -> tuple[DataFrame, DataFrame]:
+        """(rows that share their core with a neighbour in this order, stretches found)."""
+        spread = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+        shared = stored(spread.mapInArrow(compare, _COMPARED), label)
+        edges = shared.where("edge").select(*suffixes.columns).repartition(1).sortWithinPartitions(*order)
+        across = edges.mapInArrow(compare, _COMPARED)
+        found = shared.unionByName(across).where("first IS NOT NULL")
+        return shared.select(*suffixes.columns), found.select("id", F.struct("first", "last", "other").alias("span"))
+
+    suffixes = source.mapInArrow(_suffixes(min_words), _SUFFIX)
+    shared, by_next = compared(suffixes, ["core", "after", "before", "id"], "shared-suffixes")
+    _, by_previous = compared(shared, ["core", "before", "after", "id"], "shared-prefixes")
+    found = by_next.unionByName(by_previous)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

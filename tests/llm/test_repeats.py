@@ -46,6 +46,26 @@ def test_passages_equal_brute_force(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_pairs_are_found_across_partitions(spark):
+    rng = random.Random(5)
+    prose = lambda n: [f"w{rng.randrange(50_000)}" for _ in range(n)]
+    rows = []
+    for _ in range(300):
+        passage = prose(52)
+        rows += [(len(rows) + k, " ".join([*prose(5), *passage, *prose(5)])) for k in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    wanted = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in wanted}
+    try:
+        for k, v in wanted.items():
+            spark.conf.set(k, v)
+        found = {r.doc_id: r.other_id for r in repeated_passages(docs).collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert found == {i: i ^ 1 for i in range(600)}
+
+
 def test_every_window_has_a_minimiser():
     rng = np.random.default_rng(0)
     seeds = rng.integers(1, 1 << 63, 3000, dtype=np.uint64)
