@@ -8,6 +8,10 @@ item always meets one of the item's fingerprints exactly, and a slightly changed
 within a few bits. Cutting fingerprints into one block more than the radius has bits
 guarantees that two within the radius agree in a block, which the lookup uses.
 
+Changes can also lie so that no fingerprint comes near. But a passage similar enough has only
+so many of them, and between two there is a run of unchanged words of some length. So runs of
+that length are looked up as well, by their hash, from every word of the documents.
+
 Candidates are verified on the text: the item's word sequences, weighted by how few items
 share them, must be found for the most part in one stretch of the document that is as long
 as the item.
@@ -33,6 +37,7 @@ ITEMS_PER_PASS = 20_000
 
 _WINDOWS = [8, 10, 12, 15, 19, 24, 30, 38, 48, 60, 75, 94, 118, 148, 185, 232]
 _BLOCKS = RADIUS + 1
+_RUN_BITS = 1 << 22
 _U64 = np.uint64
 
 
@@ -71,6 +76,14 @@ def fingerprints(sums: np.ndarray, window: int, start: np.ndarray) -> np.ndarray
     return np.packbits(ones > window // 2, axis=1).view(_U64).ravel()
 
 
+def unbroken(n: int, shingle: int, similarity: float) -> int:
+    """Least length of the longest run of unchanged words in a passage that keeps the share
+    ``similarity`` of an item's ``n - shingle + 1`` word sequences, if all weigh the same."""
+    lost = int((1 - similarity) * (n - shingle + 1) + 1e-9)
+    changes = lost // max(1, shingle - 1)  # an inserted word breaks so many sequences
+    return min(n - lost, (n - changes) // (changes + 1))
+
+
 class ItemIndex:
     """The fingerprints and weighted word sequences of a bounded set of items."""
 
@@ -78,6 +91,7 @@ class ItemIndex:
         self.ids, self.shingle, self.similarity = ids, shingle, similarity
         self.grams, self.lengths = [], []
         prints: dict[int, list] = {}
+        runs: dict[int, list] = {}
         for words in words_of(plain(pa.array(texts, pa.string()))):
             for t in range(words.texts):
                 own = words.hashes[words.bound[t] : words.bound[t + 1]]
@@ -89,6 +103,11 @@ class ItemIndex:
                 if sizes:
                     found = fingerprints(bit_sums(own), sizes[-1], np.arange(n - sizes[-1] + 1))
                     prints.setdefault(sizes[-1], []).append((found, np.full(len(found), item)))
+                sizes = [w for w in _WINDOWS if w <= unbroken(n, shingle, similarity)] or [w for w in _WINDOWS[:1] if w <= n]
+                if sizes:
+                    start = np.arange(n - sizes[-1] + 1)
+                    runs.setdefault(sizes[-1], []).append((range_hashes(own, start, start + sizes[-1]), np.full(len(start), item)))
+        self.runs = {w: self._sorted(found) for w, found in runs.items()}
         every = np.concatenate([*self.grams, np.zeros(0, _U64)])
         self.vocabulary, number = np.unique(every, return_counts=True)
         self.weight = 1 + np.log(max(1, len(ids)) / number)
@@ -98,6 +117,24 @@ class ItemIndex:
         }
         self.tables = {w: [self._table(p, b) for b in range(_BLOCKS)] for w, (p, _) in self.windows.items()}
 
+    @staticmethod
+    def _sorted(found: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(hashes in order, item of each, which last bits occur in them)."""
+        hashes, owner = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.argsort(hashes, kind="stable")
+        occurs = np.zeros(_RUN_BITS, bool)
+        occurs[hashes & _U64(_RUN_BITS - 1)] = True
+        return hashes[order], owner[order], occurs
+
+    def equal(self, window: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(number in ``hashes``, item) of every run that an item has too."""
+        known, owner, occurs = self.runs[window]
+        row = np.flatnonzero(occurs[hashes & _U64(_RUN_BITS - 1)])
+        first = np.searchsorted(known, hashes[row])
+        times = np.searchsorted(known, hashes[row], "right") - first
+        at = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(first, times)
+        return np.repeat(row, times), owner[at]
+
     @staticmethod
     def block(prints: np.ndarray, number: int) -> np.ndarray:
         return (prints >> _U64(number * 64 // _BLOCKS)) & _U64((1 << (64 // _BLOCKS)) - 1)
@@ -154,15 +191,25 @@ class ItemIndex:
             text_of_word = words.text_of_word
             number = np.arange(len(words.hashes)) - words.bound[text_of_word]
             seen: dict[tuple[int, int], tuple[float, int, int]] = {}
+            places: set[tuple[int, int]] = set()
             for window in self.windows:
                 start = np.flatnonzero((number % _step(window) == 0) & (number + window <= words.counts[text_of_word]))
                 row, items = self.near(window, fingerprints(sums, window, start))
-                for at, item in sorted(set(zip(start[row].tolist(), items.tolist(), strict=True))):
-                    text = int(text_of_word[at])
-                    low, high = words.bound[text], words.bound[text + 1]
-                    found = self.verify(words.hashes[low:high], item, int(at - low))
-                    if found[0] >= self.similarity and found[0] > seen.get((text, item), (0.0,))[0]:
-                        seen[text, item] = found
+                places |= set(zip(start[row].tolist(), items.tolist(), strict=True))
+            lengths = np.array(self.lengths)
+            for window in self.runs:
+                start = np.flatnonzero(number + window <= words.counts[text_of_word])
+                row, items = self.equal(window, range_hashes(words.hashes, start, start + window))
+                # one place is enough for as many words as the item has
+                part = np.stack([text_of_word[start[row]], items, number[start[row]] // lengths[items]])
+                _, once = np.unique(part, axis=1, return_index=True)
+                places |= set(zip(start[row][once].tolist(), items[once].tolist(), strict=True))
+            for at, item in sorted(places):
+                text = int(text_of_word[at])
+                low, high = words.bound[text], words.bound[text + 1]
+                found = self.verify(words.hashes[low:high], item, int(at - low))
+                if found[0] >= self.similarity and found[0] > seen.get((text, item), (0.0,))[0]:
+                    seen[text, item] = found
             for (text, item), found in seen.items():
                 yield words.first + text, item, *found
 

@@ -2,10 +2,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from chainmart.llm.decontamination import benchmark_matches, without_benchmark_passages
+from chainmart.llm.decontamination import ItemIndex, benchmark_matches, without_benchmark_passages
 
 
 def prose(rng, n):
@@ -56,3 +57,22 @@ def test_empty_tables(tables):
     assert benchmark_matches(docs.limit(0), bench).count() == 0
     assert benchmark_matches(docs, bench.limit(0)).count() == 0
     assert without_benchmark_passages(docs, bench.limit(0)).count() == docs.count()
+
+
+def test_changed_passages_above_the_limit_are_all_found():
+    rng = random.Random(11)
+    prose = lambda n: [f"w{rng.randrange(90_000)}" for _ in range(n)]
+    items = [prose(n) for n in (8, 9, 12, 20, 30, 45, 60, 60, 60, 61, 90, 150) for _ in range(40)]
+    index, texts, wanted = ItemIndex(list(range(len(items))), [" ".join(x) for x in items], 5, 0.8), [], set()
+    for number, item in enumerate(items):
+        grams = {tuple(item[i : i + 5]) for i in range(len(item) - 4)}
+        for _ in range(6):
+            changed = list(item)
+            for _ in range(rng.randrange(len(item) // 20 + 1)):
+                changed[rng.randrange(len(item))] = "changed"
+            changed = changed[rng.randrange(len(item) // 8 + 1) :]
+            if len(grams & {tuple(changed[i : i + 5]) for i in range(len(changed) - 4)}) >= 0.8 * len(grams):
+                wanted.add((len(texts), number))
+            texts.append(" ".join([*prose(rng.randrange(40)), *changed, *prose(30)]))
+    assert len(wanted) > 1000
+    assert wanted <= {(text, item) for text, item, *_ in index.search(pa.array(texts))}
