@@ -7,8 +7,9 @@ in both: each set is indexed under the hash of its part in every segment. For sh
 where such parts would be too small to tell texts apart, fewer segments are indexed along
 with every part that lacks one n-gram, since each then absorbs a difference more;
 :func:`allocation` takes the cheaper of the two. Parts that are nearly empty are skipped,
-which the spare segments make up for; a set with too many of them is split again by another
-hash, together with all other such sets. So no pair that reaches the threshold is lost.
+which the spare segments make up for: the smaller a set's partners can be, the more of its
+parts may be small. A set with too many of them is split again by another hash, together with
+all other such sets. So no pair that reaches the threshold is lost.
 
 Sets that share an index entry are chained to the entry's first set, never paired with each
 other. The families that arise are compared exactly, in blocks of bounded size.
@@ -123,6 +124,9 @@ def index_entries(grams: np.ndarray, bound: np.ndarray, percent: int) -> tuple[n
     for band in range(int(own_band.min(initial=0)), int(last_band.max(initial=-1)) + 1):
         plan = allocation(band, percent)
         members = np.flatnonzero((own_band <= band) & (band <= last_band) & (sizes > 0))
+        largest = np.minimum(sizes * 100 // percent, band_limits(percent)[band])
+        spare = plan.segments - 1 - (100 - percent) * (sizes + largest) // (100 + percent)
+        spare = np.zeros_like(sizes) if plan.deletions else spare
         for split in range(SPLITS):
             if not len(members):
                 break
@@ -145,7 +149,7 @@ def index_entries(grams: np.ndarray, bound: np.ndarray, percent: int) -> tuple[n
                 lacking = np.flatnonzero((filled[slot] >= 2) | last)
                 entries.append(mix((sums[slot] - hashed[at])[lacking] ^ label[segment[lacking]]))
                 owners.append(members[slot[lacking] // plan.segments])
-            members = members[small > plan.spare]
+            members = members[small > spare[members]]
     if not entries:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     return np.concatenate(entries).view(np.int64), np.concatenate(owners)
@@ -178,7 +182,7 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         label = lower
 
 
-def _complete_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def complete_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Tables that hold all rows of the groups (first column) in them, from sorted rows."""
     held: list[pa.Table] = []
     for batch in batches:
@@ -327,7 +331,7 @@ def _exact_links(
                 yield pa.RecordBatch.from_arrays(columns, names=["key", "grams"]).filter(pa.array(listed))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _complete_groups(batches):
+        for table in complete_groups(batches):
             group, key = np.asarray(table.column(0)), np.asarray(table.column(1))
             grams = table.column(2)
             cuts = [0, *(np.flatnonzero(group[1:] != group[:-1]) + 1).tolist(), len(group)]

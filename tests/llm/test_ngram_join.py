@@ -62,18 +62,19 @@ def test_groups_equal_brute_force(spark, rows):
     assert sorted(map(tuple, ngram_groups(docs, block=8).collect())) == expected
 
 
-def test_every_similar_pair_shares_an_index_entry():
+@pytest.mark.parametrize("percent", [80, 85])
+def test_every_similar_pair_shares_an_index_entry(percent):
     rng = np.random.default_rng(1)
-    for size in [1, 2, 5, 6, 7, 8, 12, 13, 19, 25, 40, 70, 200, 900]:
+    for size in [1, 2, 5, 6, 7, 8, 12, 13, 19, 25, 40, 70, 200, 250, 900]:
         for _ in range(60):
-            most = ngram_join.differences(size, size, 85)
+            most = ngram_join.differences(size, size, percent)
             base = rng.integers(0, 1 << 63, size + most, dtype=np.uint64)
             less = int(rng.integers(0, most + 1))
             a, b = np.unique(base[: size + most - less]), np.unique(base[less:])
             common = len(np.intersect1d(a, b))
-            if 100 * common < 85 * len(np.union1d(a, b)):
+            if 100 * common < percent * len(np.union1d(a, b)):
                 continue
-            entry, owner = index_entries(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]), 85)
+            entry, owner = index_entries(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]), percent)
             assert set(entry[owner == 0]) & set(entry[owner == 1])
 
 
