@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chainmart.llm.decontamination import benchmark_matches
 from chainmart.llm.languages import LanguageModel, held_out_fifth, identify_languages, language_counts
+from chainmart.llm.lattice import near_duplicates
 from chainmart.llm.licenses import license_notices
 from chainmart.llm.ngram_join import ngram_groups
 from chainmart.llm.packing import pack, token_pieces
@@ -83,3 +84,8 @@ def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents read like those labelled good and not toxic."""
     trusted = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
     return quality_by_perplexity(read_table(spark, data_dir, "documents"), trusted)
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings whose cosine is 0.95 or more."""
+    return near_duplicates(read_table(spark, data_dir, "embeddings"))
