@@ -118,3 +118,32 @@ def reachable_within(edges: DataFrame, sources: DataFrame, max_hops: int) -> Dat
         visited = checkpoint(visited.unionByName(fresh.select("node", F.lit(hop).alias("hops"))))
         frontier = fresh
     return visited
+
+
+def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """(node, at): when each node is first reached along edges (src, dst, at) in order of time.
+
+    ``sources`` (node, at) are reached from outside; a node that is reached at a time passes on
+    along its edges of strictly later times. Goes on until no arrival gets earlier. When a
+    node's arrival moves forward, only its edges between the new and the old time are followed,
+    so over all rounds each edge is followed once.
+    """
+    edges = checkpoint(edges.select("src", "dst", "at").distinct())
+    state = checkpoint(
+        sources.groupBy("node").agg(F.min("at").alias("at")).select("*", F.lit(None).cast(sources.schema["at"].dataType).alias("was"), F.lit(True).alias("moved"))
+    )
+    while not state.where("moved").isEmpty():
+        moved = state.where("moved").select(F.col("node").alias("src"), F.col("at").alias("since"), "was")
+        arrivals = (
+            edges.join(moved, "src")
+            .where((F.col("at") > F.col("since")) & (F.col("was").isNull() | (F.col("at") <= F.col("was"))))
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.min("at").alias("new"))
+        )
+        earlier = F.col("new").isNotNull() & (F.col("at").isNull() | (F.col("new") < F.col("at")))
+        state = checkpoint(
+            state.select("node", "at")
+            .join(arrivals, "node", "full")
+            .select("node", F.least("at", "new").alias("at"), F.col("at").alias("was"), earlier.alias("moved"))
+        )
+    return state.select("node", "at")

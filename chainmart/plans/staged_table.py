@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from chainmart.operators.dedup import latest_per_key
 from chainmart.plans.staging import version_tie_breakers
 from chainmart.schema import STAGED_COLUMNS, STAGED_DDL
-from chainmart.sources.tables import finish_replacement, read_or_empty, replace_partitions
+from chainmart.sources.tables import finish_replacement, read_if_written, read_or_empty, replace_partitions
 
 BUCKET = "hash_bucket"
 
@@ -65,12 +65,18 @@ def store_staged(typed: DataFrame, path: str, buckets: int | None = None) -> Dat
     rows = _dedup_by_bucket(typed, buckets)
     if _shuffle_width(spark) % buckets:
         rows = rows.repartition(buckets, BUCKET)
+    # The bucket count travels with the table (Spark skips folders starting with "_"). It is
+    # written last: a table without it was not stored to the end, and is stored anew.
     rows.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-    # The bucket count travels with the table (Spark skips folders starting with "_").
     spark.range(1).select(F.lit(buckets).alias("buckets")).write.mode("overwrite").parquet(f"{path}/_layout")
     return read_staged(spark, path)
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a staged table was stored at ``path``, to the end."""
+    return read_if_written(spark, f"{path}/_layout") is not None
+
+
 def table_buckets(spark: SparkSession, path: str) -> int:
     """The bucket count the staged table at ``path`` was stored with."""
     return int(spark.read.parquet(f"{path}/_layout").first()["buckets"])

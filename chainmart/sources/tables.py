@@ -84,20 +84,28 @@ def replace_partitions(df: DataFrame, path: str, by: str) -> None:
     """Replace the partitions (column ``by``) of the table at ``path`` that ``df`` has rows of.
 
     Spark removes a partition's old files before the new ones are in place. So the new rows
-    are first written beside the table; :func:`finish_replacement` can put them in place
-    again after a stop at any point.
+    are first written beside the table, and a marker then says that they are complete. From
+    there on, :func:`finish_replacement` can put them in place again after a stop at any point;
+    after a stop before it, the table is as it was.
     """
     df.write.mode("overwrite").parquet(f"{path}/_pending")
+    _mark(df.sparkSession, path, True)
     finish_replacement(df.sparkSession, path, by)
 
 
+def _mark(spark: SparkSession, path: str, complete: bool) -> None:
+    """Say whether the rows beside the table at ``path`` are complete and not yet in place."""
+    spark.range(1).select(F.lit(complete).alias("complete")).write.mode("overwrite").parquet(f"{path}/_prepared")
+
+
 def finish_replacement(spark: SparkSession, path: str, by: str) -> None:
     """Complete a replacement that was stopped half-way, if there is one."""
-    pending = read_if_written(spark, f"{path}/_pending")
-    if pending is not None and pending.limit(1).count():
+    marker = read_if_written(spark, f"{path}/_prepared")
+    if marker is not None and marker.where("complete").count():
+        pending = spark.read.parquet(f"{path}/_pending")
         writer = pending.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(by).parquet(path)
-        spark.createDataFrame([], pending.schema).write.mode("overwrite").parquet(f"{path}/_pending")
+        _mark(spark, path, False)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

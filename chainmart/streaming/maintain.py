@@ -18,7 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from chainmart.functions.timeparts import hour_start
 from chainmart.plans import keyed_table, staged_table, staging
@@ -64,17 +63,9 @@ def stream_landing(source: DataFrame, landing_path: str, checkpoint_path: str, e
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 def merge_batch(spark: SparkSession, staged_path: str, typed: DataFrame) -> None:
     """Merge typed rows into the staged table at ``staged_path`` (created on first use)."""
-    if _exists(spark, staged_path):
+    if staged_table.is_stored(spark, staged_path):
         staged_table.merge_into_staged(spark, staged_path, typed)
     else:
         staged_table.store_staged(typed, staged_path)
@@ -105,7 +96,7 @@ def refresh_after_merge(spark: SparkSession, typed: DataFrame, staged_path: str,
     """
     typed = checkpoint(typed)
     affected = typed.select(derived.key_of().alias(derived.key))
-    if _exists(spark, staged_path):
+    if staged_table.is_stored(spark, staged_path):
         current = staged_table.read_staged(spark, staged_path)
         hashes = typed.select(F.col("hashkey").alias("_h")).distinct()
         old = current.join(hashes, current["hashkey"].eqNullSafe(hashes["_h"]), "left_semi")

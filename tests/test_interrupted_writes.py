@@ -71,3 +71,33 @@ def test_stream_batch_stopped_between_merge_and_derived_table(spark, versions, t
     got = {r.block: r["count"] for r in maintain.keyed_table.read_keyed(spark, derived.path).collect()}
     want = {r.block_number: r["count"] for r in staged_table.read_staged(spark, staged).groupBy("block_number").count().collect()}
     assert got == want
+
+
+def test_merge_stopped_while_its_rows_are_prepared(spark, versions, tmp_path, monkeypatch):
+    first, later = versions
+    path = str(tmp_path / "staged")
+    before = sorted(staged_table.store_staged(first, path, 4).collect(), key=str)
+
+    def stop(*args):
+        raise Stopped
+
+    monkeypatch.setattr(tables, "_mark", stop)
+    with pytest.raises(Stopped):
+        staged_table.merge_into_staged(spark, path, later)
+    monkeypatch.undo()
+    # as when some of the prepared rows had not been put in place yet
+    next((tmp_path / "staged" / "_pending").glob("*.parquet")).rename(tmp_path / "later.parquet")
+    tables.finish_replacement(spark, path, staged_table.BUCKET)
+    assert sorted(staged_table.read_staged(spark, path).collect(), key=str) == before
+    merged = staged_table.merge_into_staged(spark, path, later)
+    assert merged.count() == len(before)
+    assert merged.join(later.select("hashkey", "block_number"), ["hashkey", "block_number"]).count() == later.count()
+
+
+def test_first_batch_stopped_before_the_table_is_complete(spark, versions, tmp_path):
+    first, _ = versions
+    path = str(tmp_path / "staged")
+    staged_table.store_staged(first, path, 4)
+    (tmp_path / "staged" / "_layout").rename(tmp_path / "missing")
+    maintain.merge_batch(spark, path, first)
+    assert staged_table.read_staged(spark, path).count() == first.select("hashkey").distinct().count()
