@@ -32,7 +32,7 @@ def pack_payloads(source: DataFrame) -> DataFrame:
     return source.select(F.to_variant_object(F.struct(*[F.col(c) for c in SOURCE_COLUMNS])).alias("payload"))
 
 
-def _wei_literal(wei: int):
+def wei_literal(wei: int):
     """A wei amount as a ``decimal(38,0)`` literal (it may exceed the 64-bit range)."""
     return F.lit(Decimal(wei)).cast("decimal(38,0)")
 
@@ -50,7 +50,7 @@ def daily_high_value_rows(
     """
     day = _as_date(run_date) - dt.timedelta(days=1)
     return source.where(
-        (F.col("date") == F.lit(day)) & (F.col("value") > _wei_literal(floor_wei))
+        (F.col("date") == F.lit(day)) & (F.col("value") > wei_literal(floor_wei))
     )
 
 
@@ -114,7 +114,7 @@ def backfill_daily_loads(
     pending = checkpoint(pending)
     if pending.count() > 0:
         rows = source.where(
-            (F.col("value") > _wei_literal(floor_wei))
+            (F.col("value") > wei_literal(floor_wei))
             & F.col("date").between(F.lit(first_d - dt.timedelta(days=1)), F.lit(last_d - dt.timedelta(days=1)))
         ).withColumn(LOAD_DATE, F.date_add("date", 1))
         # The pending days are at most the days of the range, so broadcasting them is bounded.
