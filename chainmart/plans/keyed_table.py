@@ -19,10 +19,32 @@ BUCKET = "key_bucket"
 LIVE = "is_live"
 
 
+# In place of a number of buckets: each day is a bucket of its own.
+BY_DAY = 0
+_NO_DAY = -(1 << 31)
+
+
 def _bucket(key: str, buckets: int):
+    if buckets == BY_DAY:
+        return F.coalesce(F.unix_date(F.col(key)), F.lit(_NO_DAY))
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def store_keyed(rows: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Replace the whole table at ``path`` with ``rows``."""
+    live = rows.withColumn(LIVE, F.lit(True)).withColumn(BUCKET, _bucket(key, buckets))
+    live.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+
+def rows_of_keys(spark: SparkSession, path: str, key: str, keys: DataFrame, buckets: int) -> DataFrame:
+    """The live rows of ``keys`` (column ``key``); only their buckets are read. The buckets are
+    listed on the driver: at most ``buckets`` numbers, or one for each day."""
+    keys = keys.select(key).distinct()
+    touched = [r[0] for r in keys.select(_bucket(key, buckets)).distinct().collect()]
+    rows = spark.read.parquet(path).where(F.col(BUCKET).isin(touched) & F.col(LIVE)).drop(LIVE, BUCKET)
+    return rows.join(keys.withColumnRenamed(key, "_wanted"), F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
+
+
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     """The live rows of the table at ``path``, with the columns they were written with."""
     return spark.read.parquet(path).where(F.col(LIVE)).drop(LIVE, BUCKET)

@@ -152,7 +152,11 @@ def whale_senders(whales: DataFrame) -> DataFrame:
 
 def active_wallets(transfers: DataFrame, whales: DataFrame, price: Column) -> DataFrame:
     """Two-sided profile and behaviour class of every wallet in successful plain transfers."""
-    ledger = wallet_ledger(transfers)
+    return wallet_profiles(wallet_ledger(transfers), whales, price)
+
+
+def wallet_profiles(ledger: DataFrame, whales: DataFrame, price: Column) -> DataFrame:
+    """Profile and class of every wallet in a two-sided ledger that has all of its entries."""
     is_send = F.col("role") == "sender"
     is_recv = F.col("role") == "receiver"
     profile = ledger.groupBy("wallet_address").agg(
@@ -207,6 +211,11 @@ def contract_calls(activity: DataFrame) -> DataFrame:
 
 def contract_leaderboard(activity: DataFrame, price: Column) -> DataFrame:
     """Usage, success, value, two global ranks and a tier per called contract."""
+    return rank_contracts(contract_usage(activity, price))
+
+
+def contract_usage(activity: DataFrame, price: Column) -> DataFrame:
+    """Usage, success and value per called contract."""
     stats = contract_calls(activity).groupBy("contract_address").agg(
         F.count(F.lit(1)).alias("total_interactions"),
         F.count_if(F.col("is_successful")).alias("successful_interactions"),
@@ -219,7 +228,7 @@ def contract_leaderboard(activity: DataFrame, price: Column) -> DataFrame:
         F.max("block_timestamp").alias("last_interaction"),
     )
     eth = wei_to_eth("_wei")
-    board = stats.select(
+    return stats.select(
         "contract_address",
         "total_interactions",
         "successful_interactions",
@@ -234,6 +243,10 @@ def contract_leaderboard(activity: DataFrame, price: Column) -> DataFrame:
         "first_interaction",
         "last_interaction",
     )
+
+
+def rank_contracts(board: DataFrame) -> DataFrame:
+    """Rank all contracts by calls and by value, and tier them."""
     by_activity = ranked(
         board,
         [F.col("total_interactions").desc_nulls_first(), F.col("contract_address").asc_nulls_first()],
