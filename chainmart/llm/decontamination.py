@@ -97,14 +97,15 @@ class ItemIndex:
                 own = words.hashes[words.bound[t] : words.bound[t + 1]]
                 item, n = words.first + t, len(own)
                 self.lengths.append(n)
-                start = np.arange(max(0, n - shingle + 1))
-                self.grams.append(np.unique(range_hashes(own, start, start + shingle)))
+                size = min(shingle, n)
+                start = np.arange(n - size + 1 if n else 0)
+                self.grams.append(np.unique(range_hashes(own, start, start + size)))
                 sizes = [w for w in _WINDOWS if w + _step(w) - 1 <= n]
                 if sizes:
                     found = fingerprints(bit_sums(own), sizes[-1], np.arange(n - sizes[-1] + 1))
                     prints.setdefault(sizes[-1], []).append((found, np.full(len(found), item)))
-                sizes = [w for w in _WINDOWS if w <= unbroken(n, shingle, similarity)] or [w for w in _WINDOWS[:1] if w <= n]
-                if sizes:
+                sizes = [w for w in _WINDOWS if w <= unbroken(n, shingle, similarity)] or [min(n, _WINDOWS[0])]
+                if n:
                     start = np.arange(n - sizes[-1] + 1)
                     runs.setdefault(sizes[-1], []).append((range_hashes(own, start, start + sizes[-1]), np.full(len(start), item)))
         self.runs = {w: self._sorted(found) for w, found in runs.items()}
@@ -162,24 +163,25 @@ class ItemIndex:
         """(similarity, first word, word after the last) of the item's best stretch among the
         words around ``start``."""
         n = self.lengths[item]
+        size = min(self.shingle, n)
         low, high = max(0, start - n), min(len(hashes), start + 2 * n)
-        at = np.arange(low, high - self.shingle + 1)
+        at = np.arange(low, high - size + 1)
         if not len(at) or not len(self.grams[item]):
             return 0.0, low, low
-        grams = range_hashes(hashes[low:high], at - low, at - low + self.shingle)
+        grams = range_hashes(hashes[low:high], at - low, at - low + size)
         weight = self.weight[np.searchsorted(self.vocabulary, self.grams[item])]
         place = np.minimum(np.searchsorted(self.grams[item], grams), len(weight) - 1)
         hit = self.grams[item][place] == grams
         if not hit.any():
             return 0.0, low, low
         best = (0.0, low, low)
-        width = n - self.shingle + 1
+        width = n - size + 1
         for first in np.flatnonzero(hit):
             inside = np.unique(place[first : first + width][hit[first : first + width]])
             share = float(weight[inside].sum() / weight.sum())
             if share > best[0] + 1e-12:
                 last = first + np.flatnonzero(hit[first : first + width])[-1]
-                best = (share, int(low + first), int(low + last + self.shingle))
+                best = (share, int(low + first), int(low + last + size))
             if share > 0.999999:
                 break
         return best
@@ -227,8 +229,8 @@ def benchmark_matches(
     """(id, item, similarity, first_word, last_word) of every benchmark item of which a
     document holds a passage: its best stretch, in words of the text without punctuation.
 
-    Null and empty texts, and items of fewer than 8 words, match nothing. Repeated rows give
-    repeated matches.
+    An item of up to 8 words must stand in the document as it is. Null and empty texts match
+    nothing. Repeated rows give repeated matches.
     """
     id_type, item_type = docs.schema[id_col].dataType, benchmark.schema[item_col].dataType
     schema = f"id {id_type.simpleString()}, item {item_type.simpleString()}, similarity double, first_word long, last_word long"
@@ -260,10 +262,13 @@ def _searcher(index: ItemIndex, item_type: pa.DataType):
     return search
 
 
-def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
-    """The documents in which no benchmark item is found, with all their columns."""
+def without_benchmark_passages(
+    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", least_words: int = 8, **options
+) -> DataFrame:
+    """The documents in which no benchmark item is found, with all their columns. Items of fewer
+    than ``least_words`` words are phrases that any document may have, and don't count."""
     at = docs.columns.index(text_col)
-    items = benchmark.where(F.col("text").isNotNull())
+    items = benchmark.where(F.regexp_count("text", F.lit(r"[^\s\p{Punct}]+")) >= least_words)
     shingle, similarity = options.get("shingle", SHINGLE), options.get("similarity", SIMILARITY)
     passes = -(-items.count() // options.get("items_per_pass", ITEMS_PER_PASS))
     for number in range(passes):

@@ -40,7 +40,7 @@ _LOOKALIKES |= {0xFF21 + i: chr(65 + i) for i in range(26)} | {0xFF41 + i: chr(9
 
 _NUMBERS = "zero one two three four five six seven eight nine".split()
 _NUMBER = "|".join(_NUMBERS)
-_BRACKETED = re.compile(r"\s*+[\[({<]\s*+(at|dot|@|\.)\s*+[\])}>]\s*+", re.I)
+_BRACKETED = re.compile(r"(?<!\s)\s*+[\[({<]\s*+(at|dot|@|\.)\s*+[\])}>]\s*+", re.I)
 _SPOKEN = re.compile(r"(?<=[A-Za-z0-9_-])\s+(at)\s+(?=[A-Za-z0-9-]+(?:\s+dot\s+[A-Za-z0-9-]+)+)|(?<=[A-Za-z0-9-])\s+(dot)\s+(?=[A-Za-z0-9-])", re.I)
 _SPELLED = re.compile(rf"\b(?:plus\s+)?(?:{_NUMBER}|oh)(?:[\s,-]+(?:{_NUMBER}|oh|[0-9]+))+\b", re.I)
 _SPELLED_PART = re.compile(rf"\b(plus|{_NUMBER}|oh)\b[\s,-]*", re.I)

@@ -5,7 +5,8 @@ smallest hash among neighbouring positions. The choice depends on the words alon
 passage has the same minimisers wherever it stands, and one of at least ``min_words`` words
 has one in its first half that is followed by CORE words of the passage. The suffixes are
 sorted across the cluster by those words and what follows them; neighbours with the same
-core are then extended word by word to the right and to the left. Sorting once by what
+core, other ones of the same document aside, are then extended word by word to the right and
+to the left. Sorting once by what
 follows and once by what precedes puts the longest match of either side next to it. The
 first and last suffix of every partition are compared again among themselves, since the
 neighbour of either can be in another partition.
@@ -70,11 +71,6 @@ def _suffixes(min_words: int):
                 at = at[at + core <= end[at]]
                 key = range_hashes(words.hashes, at, at + core).view(np.int64)
                 text = words.text_of_word[at]
-                order = np.lexsort((at, key, text))  # a text shows each core once
-                first = np.ones(len(at), bool)
-                first[1:] = (np.diff(key[order]) != 0) | (np.diff(text[order]) != 0)
-                order = np.sort(order[first])
-                at, key, text = at[order], key[order], text[order]
                 byte = np.append((words.hashes % _U64(255)).astype(np.uint8) + np.uint8(1), np.uint8(0))
                 step = np.arange(core)
                 after, before = at[:, None] + core + step, at[:, None] - 1 - step
@@ -92,21 +88,23 @@ def _binary(rows: np.ndarray) -> pa.Array:
     return pa.BinaryArray.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(rows.tobytes())])
 
 
-def _common(column: pa.Array, width: int) -> np.ndarray:
-    """How many words each row shares with the next one, from the core outwards."""
-    data = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, width)
-    differs = (data[:-1] != data[1:]) | (data[:-1] == 0)
+def _common(column: pa.Array, a: np.ndarray, b: np.ndarray, width: int) -> np.ndarray:
+    """How many words the rows ``a`` share with the rows ``b``, from the core outwards."""
+    near = np.union1d(a, b)
+    data = np.frombuffer(b"".join(column.take(pa.array(near)).to_pylist()), np.uint8).reshape(-1, width)
+    one, two = data[np.searchsorted(near, a)], data[np.searchsorted(near, b)]
+    differs = (one != two) | (one == 0)
     return np.where(differs.any(1), differs.argmax(1), width)
 
 
 def _neighbours(min_words: int):
-    """Rows that share their core with a neighbour in the sorted order, with the stretch
-    (``first`` to ``last``, both null if too short) and the id of the better neighbour; and
-    the partition's first and last row in any case, marked as ``edge``."""
+    """Rows that share their core with the next row of another document on either side in the
+    sorted order, with the stretch (``first`` to ``last``, both null if too short) and the id of
+    the better of the two; and the partition's first and last row in any case, marked as ``edge``."""
     core = min_words // 2
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, done, begun = None, 0, False
         for batch in _with_end(batches):
             if batch is not None and not batch.num_rows:
                 continue
@@ -115,37 +113,34 @@ def _neighbours(min_words: int):
                 return
             table = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
             n = table.num_rows
-            key, at = np.asarray(table.column(0)), np.asarray(table.column(4))
-            same = key[1:] == key[:-1]
-            right, left = np.zeros(n - 1, np.int64), np.zeros(n - 1, np.int64)
-            pairs = np.flatnonzero(same)
-            if len(pairs):
-                near = np.union1d(pairs, pairs + 1)
-                spot = np.searchsorted(near, pairs)
-                right[pairs] = _common(table.column(1).take(pa.array(near)), core)[spot]
-                left[pairs] = _common(table.column(2).take(pa.array(near)), core)[spot]
-            total = np.where(same & (right + left + core >= min_words), right + left + core, 0)
-            before, after = np.append(0, total), np.append(total, 0)
-            down = before >= after
-            link = np.maximum(np.arange(n) - down, 0) if n > 1 else np.zeros(n, np.int64)
-            found = np.maximum(before, after) > 0
-            right, left = np.append(right, 0), np.append(left, 0)
-            first, last = at - left[link], at + core + right[link]
-            other = table.column(3).take(pa.array(np.clip(np.where(down, link, np.arange(n) + 1), 0, n - 1)))
-            shared = np.append(False, same) | np.append(same, False)
-            # the first row was reported with the batch before unless it starts one, and the
-            # last waits for the batch after
-            low, high = (1 if held is not None and held.num_rows > 1 else 0), n - (batch is not None)
+            key, doc, at = (np.asarray(table.column(i)) for i in (0, 3, 4))
+            # runs of rows of one document with the same core
+            start = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])))
+            run = np.repeat(np.arange(len(start)), np.diff(np.append(start, n)))
+            best, shared = np.zeros(n, np.int64), np.zeros(n, bool)
+            first, last, other = np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros(n, np.int64)
+            for link in (start[run] - 1, np.append(start, n)[run + 1]):
+                row = np.flatnonzero((link >= 0) & (link < n))
+                row = row[key[row] == key[link[row]]]
+                if not len(row):
+                    continue
+                shared[row] = True
+                right = _common(table.column(1), row, link[row], core)
+                left = _common(table.column(2), row, link[row], core)
+                better = (right + left + core >= min_words) & (right + left + core > best[row])
+                row, right, left = row[better], right[better], left[better]
+                best[row], other[row] = right + left + core, doc[link[row]]
+                first[row], last[row] = at[row] - left, at[row] + core + right
+            # the last run waits for the row after it, and keeps the one before it
+            high = n if batch is None else int(start[-1])
             edge = np.zeros(n, bool)
-            edge[0], edge[-1] = low == 0, batch is None or (n == 1 and low == 0)
-            rows = np.flatnonzero((shared | edge)[low:high]) + low
-            take = pa.array(rows)
-            columns = [c.take(take) for c in table.columns[:5]]
-            columns += [pa.array(x[rows], mask=~found[rows]) for x in (first, last)]
-            columns += [pa.array(other.take(take).to_pylist(), other.type, mask=~found[rows]), pa.array(edge[rows])]
+            edge[0], edge[-1] = not begun, batch is None
+            rows = np.flatnonzero((shared | edge)[done:high]) + done
+            columns = [c.take(pa.array(rows)) for c in table.columns[:5]]
+            columns += [pa.array(x[rows], mask=best[rows] == 0) for x in (first, last, other)] + [pa.array(edge[rows])]
             names = ["core", "after", "before", "id", "at", "first", "last", "other", "edge"]
             yield pa.RecordBatch.from_arrays(columns, names=names)
-            held = table.slice(max(0, n - 2)) if batch is not None else None
+            begun, held, done = begun or high > 0, table.slice(max(0, high - 1)), min(high, 1)
 
     return compare
 
@@ -172,8 +167,7 @@ def repeated_passages(
 ) -> DataFrame:
     """(id, first_word, last_word, other_id): the stretches of at least ``min_words`` words
     (numbered from 0, ends exclusive) of each document that also stand in another, and the
-    smallest id of those found next to it in the sorted order. Of a passage that a document
-    holds several times, the first place is given.
+    smallest id of those found next to it in the sorted order.
 
     Ids are integers; rows with a null id are left out. Null and short texts have no
     passages; a row that repeats another shares all of its text with it.

@@ -76,3 +76,14 @@ def test_changed_passages_above_the_limit_are_all_found():
             texts.append(" ".join([*prose(rng.randrange(40)), *changed, *prose(30)]))
     assert len(wanted) > 1000
     assert wanted <= {(text, item) for text, item, *_ in index.search(pa.array(texts))}
+
+
+def test_items_of_a_few_words_are_found_whole(spark):
+    words = "alpha beta gamma delta epsilon zeta eta theta".split()
+    items = [(n, " ".join(words[:n])) for n in range(9)]
+    docs = [(n, f"some words, {' '.join(words[:n]).upper()}! and more") for n in range(9)]
+    bench, table = spark.createDataFrame(items, "item_id long, text string"), spark.createDataFrame(docs, "doc_id long, text string")
+    found = {(r.doc_id, r.item_id, r.first_word, r.last_word) for r in benchmark_matches(table, bench).collect()}
+    assert found == {(d, i, 2, 2 + i) for d in range(9) for i in range(1, d + 1)}
+    assert {r.doc_id for r in without_benchmark_passages(table, bench).collect()} == set(range(8))
+    assert without_benchmark_passages(table, bench, least_words=3).count() == 3

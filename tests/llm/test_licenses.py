@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from chainmart.llm.licenses import PHRASES, STRETCH, TEMPLATES, license_notices
+from chainmart.llm.licenses import DECIDING, PHRASES, STRETCH, TEMPLATES, license_notices
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -17,7 +17,9 @@ def brute_force(text):
     scores = {}
     for label, template in TEMPLATES.items():
         own, length = set(template.split()), math.ceil(STRETCH * len(template.split()))
-        best = max((len(own & set(words[i : i + length])) for i in range(len(words))), default=0)
+        deciding = set(DECIDING.get(label, "").split())
+        stretches = [own & set(words[i : i + length]) for i in range(len(words))]
+        best = max((len(x) for x in stretches if deciding <= x), default=0)
         if best >= math.ceil(0.8 * len(own) - 1e-9):
             scores[label] = best / len(own)
     starts = [i for i, _ in base]
@@ -40,8 +42,23 @@ def test_notices_equal_brute_force(spark):
             words[at:at] = [w.title() if rng.random() < 0.2 else w for w in notice]
         texts.append(rng.choice([" ", "\n", ", "]).join(words))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("words", F.lit("x"))
-    rows = {r.doc_id: tuple(r)[1:] for r in license_notices(docs).collect()}
+    rows = {r.doc_id: tuple(r)[1:-1] for r in license_notices(docs).collect()}
     for i, text in enumerate(texts):
         assert rows[i] == brute_force(text), text
     assert sum(bool(r[5]) for r in rows.values()) > 100
     assert license_notices(docs.limit(0)).count() == 0
+
+
+def test_notices_are_told_apart_and_placed(spark):
+    texts = {
+        "Under the GNU General Public License.": [],
+        "Licensed under CC BY-NC 4.0 and no other": [("cc-by-nc-4.0", 0)],
+        "Under the GNU Lesser General Public License": [("lgpl", 2)],
+        "x y Released under the MIT License. " + "z " * 20 + "released under the MIT license": [("mit", 2), ("mit", 27)],
+        "one two three": [],
+    }
+    rows = license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    for row, (text, wanted) in zip(rows, texts.items(), strict=True):
+        assert [(n.label, n.first_word) for n in row.notices] == wanted, text
+        assert all(n.last_word < row.n_words for n in row.notices)
+    assert rows[0].labels == "gpl"

@@ -75,6 +75,8 @@ def test_plain_language_is_left_alone():
 def test_long_runs_take_linear_time():
     text = "a" * 2_000_000 + " " + "1" * 2_000_000
     assert personal_spans(text) == ([], [])
+    text = "joe (at) example (dot) com" + " " * 1_000_000 + "end"
+    assert personal_spans(text) == ([], [("email", 0, 26)])
 
 
 def test_documents(spark):

@@ -66,6 +66,24 @@ def test_pairs_are_found_across_partitions(spark):
     assert found == {i: i ^ 1 for i in range(600)}
 
 
+def test_a_quote_of_its_beginning_does_not_hide_a_passage(spark):
+    rng = random.Random(9)
+    prose = lambda n: [f"w{rng.randrange(50_000)}" for _ in range(n)]
+    rows = []
+    for _ in range(150):
+        passage = prose(55)
+        teaser = [*passage[:40], *prose(30)]
+        rows.append((len(rows), " ".join([*teaser, *passage, *prose(9)])))
+        rows.append((len(rows), " ".join([*prose(9), *passage, *prose(5), *passage])))
+    rows.append((len(rows), " ".join(prose(60) * 5)))  # repeats only itself
+    found = defaultdict(set)
+    for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        assert r.other_id == r.doc_id ^ 1
+        found[r.doc_id] |= set(range(r.first_word, r.last_word))
+    for i in range(0, 300, 2):
+        assert set(range(70, 125)) <= found[i] and set(range(9, 64)) <= found[i + 1]
+
+
 def test_every_window_has_a_minimiser():
     rng = np.random.default_rng(0)
     seeds = rng.integers(1, 1 << 63, 3000, dtype=np.uint64)
