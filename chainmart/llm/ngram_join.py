@@ -9,7 +9,9 @@ with every part that lacks one n-gram, since each then absorbs a difference more
 :func:`allocation` takes the cheaper of the two. Parts that are nearly empty are skipped,
 which the spare segments make up for: the smaller a set's partners can be, the more of its
 parts may be small. A set with too many of them is split again by another hash, together with
-all other such sets. So no pair that reaches the threshold is lost.
+all other such sets. If a set has fewer small parts than it may, its partners share several of
+its entries; then its largest entries are left out, one less than that number, since the smallest
+shared one is still in both sets' lists. So no pair that reaches the threshold is lost.
 
 Sets that share an index entry are chained to the entry's first set, never paired with each
 other. The families that arise are compared exactly, in blocks of bounded size.
@@ -143,8 +145,15 @@ def index_entries(grams: np.ndarray, bound: np.ndarray, percent: int) -> tuple[n
             shown = np.flatnonzero((filled >= (1 if plan.deletions else plan.least)) | last)
             salt = _U64((band * SPLITS + split + 1) * 0x9E3779B9)
             label = mix((np.arange(plan.segments).astype(_U64) << _U64(1)) + (salt << _U64(20)))
-            entries.append(mix(sums[shown] ^ label[shown % plan.segments]))
-            owners.append(members[shown // plan.segments])
+            found, owner = mix(sums[shown] ^ label[shown % plan.segments]), shown // plan.segments
+            if not (plan.deletions or last):
+                order = np.lexsort((found, owner))
+                found, owner = found[order], owner[order]
+                end = np.searchsorted(owner, np.arange(len(members)), "right")
+                needed = np.arange(len(owner)) < (end - np.maximum(spare[members] - small, 0))[owner]
+                found, owner = found[needed], owner[needed]
+            entries.append(found)
+            owners.append(members[owner])
             if plan.deletions:
                 lacking = np.flatnonzero((filled[slot] >= 2) | last)
                 entries.append(mix((sums[slot] - hashed[at])[lacking] ^ label[segment[lacking]]))
