@@ -9,7 +9,7 @@ only below a checked row count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_MAX_ROWS = 2_000_000
@@ -30,6 +30,16 @@ def validity_intervals(snapshots: DataFrame, time_col: str, value_col: str) -> D
     return distinct.select("_start", F.lead("_start").over(nxt).alias("_end"), "_value")
 
 
+def spread_over_days(intervals: DataFrame, last_day: Column) -> DataFrame:
+    """Each interval once for every calendar day (``_day``) it touches; the open one ends with
+    ``last_day``."""
+    first = F.to_date("_start")
+    through = F.coalesce(F.to_date("_end"), F.greatest(first, F.coalesce(last_day, first)))
+    return intervals.select(
+        F.explode(F.sequence(first, F.greatest(first, through))).alias("_day"), "_start", "_end", "_value"
+    )
+
+
 def asof_attach(
     df: DataFrame,
     time_col: str,
@@ -41,12 +51,7 @@ def asof_attach(
 ) -> DataFrame:
     """Left as-of join: ``out_time``/``out_value`` = latest snapshot with time <= ``time_col``."""
     intervals = validity_intervals(snapshots, snap_time_col, snap_value_col)
-    last_day = df.agg(F.max(F.to_date(time_col))).scalar()
-    first = F.to_date("_start")
-    through = F.coalesce(F.to_date("_end"), F.greatest(first, F.coalesce(last_day, first)))
-    spread = intervals.select(
-        F.explode(F.sequence(first, F.greatest(first, through))).alias("_day"), "_start", "_end", "_value"
-    )
+    spread = spread_over_days(intervals, df.agg(F.max(F.to_date(time_col))).scalar())
     if spread.count() <= BROADCAST_MAX_ROWS:
         spread = F.broadcast(spread)
     left = df.withColumn("_row_day", F.to_date(time_col))

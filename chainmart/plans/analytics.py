@@ -21,18 +21,16 @@ from chainmart.plans.reports import counterparty_edges
 def asof_usd_transfers(transfers: DataFrame, prices: DataFrame) -> DataFrame:
     """Each transaction valued at the price in effect at its block time, beside the
     latest-price value."""
+    columns = ["hashkey", "block_timestamp", "value_eth", "price_snapped_at", "asof_price", "value_usd_asof"]
+    return valued_at_block_time(transfers, prices).select(*columns, F.col("value_usd").alias("value_usd_latest"))
+
+
+def valued_at_block_time(transfers: DataFrame, prices: DataFrame) -> DataFrame:
+    """``transfers`` with the price in effect at their block time and their value at it."""
     priced = asof_attach(
         transfers, "block_timestamp", prices, "snapped_at", "price", "price_snapped_at", "asof_price"
     )
-    return priced.select(
-        "hashkey",
-        "block_timestamp",
-        "value_eth",
-        "price_snapped_at",
-        "asof_price",
-        (F.col("value_eth") * F.col("asof_price")).alias("value_usd_asof"),
-        F.col("value_usd").alias("value_usd_latest"),
-    )
+    return priced.withColumn("value_usd_asof", F.col("value_eth") * F.col("asof_price"))
 
 
 def whale_alert_asof_price(

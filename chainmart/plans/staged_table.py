@@ -11,6 +11,9 @@ touches, keeps the newest version per hash, and replaces just those partitions.
 A merge is idempotent: merging the same delivery again yields the same table, because the
 newest version of every hash wins. After a stop half-way through replacing partitions, the
 next merge first completes the replacement from the rows stored for it.
+
+Files carry a Bloom filter of their hashes, so a search for a few hashes reads only the row
+groups that hold them.
 """
 
 from __future__ import annotations
@@ -19,12 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainmart.operators.dedup import latest_per_key
-from chainmart.plans.staging import version_tie_breakers
+from chainmart.plans.staging import STG_ETH_SQL, version_tie_breakers
 from chainmart.schema import STAGED_COLUMNS, STAGED_DDL
 from chainmart.sources.tables import finish_replacement, read_if_written, read_or_empty, replace_partitions
 
 BUCKET = "hash_bucket"
 
+# Parquet Bloom filters of the hashes, sized by how many a row group holds.
+HASH_FILTERS = {"parquet.bloom.filter.enabled#hashkey": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
+# A list of up to this many hashes is compared within the Parquet scan.
+SHORT_LIST = 1_000
 
 # Upper bound on bucket folders; a wider shuffle writes several files per bucket.
 MAX_BUCKETS = 4096
@@ -67,7 +75,7 @@ def store_staged(typed: DataFrame, path: str, buckets: int | None = None) -> Dat
         rows = rows.repartition(buckets, BUCKET)
     # The bucket count travels with the table (Spark skips folders starting with "_"). It is
     # written last: a table without it was not stored to the end, and is stored anew.
-    rows.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    rows.write.mode("overwrite").options(**HASH_FILTERS).partitionBy(BUCKET).parquet(path)
     spark.range(1).select(F.lit(buckets).alias("buckets")).write.mode("overwrite").parquet(f"{path}/_layout")
     return read_staged(spark, path)
 
@@ -93,7 +101,7 @@ def merge_into_staged(spark: SparkSession, path: str, delivery_typed: DataFrame)
     Unknown hashes are inserted, a newer version replaces the current one, an older
     one changes nothing, and no row is deleted.
     """
-    finish_replacement(spark, path, BUCKET)
+    finish_replacement(spark, path, BUCKET, HASH_FILTERS)
     current = spark.read.parquet(path)
     buckets = table_buckets(spark, path)
     incoming = with_bucket(delivery_typed.select(*STAGED_COLUMNS), buckets)
@@ -106,5 +114,37 @@ def merge_into_staged(spark: SparkSession, path: str, delivery_typed: DataFrame)
         "last_modified",
         version_tie_breakers(),
     )
-    replace_partitions(merged, path, BUCKET)
+    replace_partitions(merged, path, BUCKET, HASH_FILTERS)
     return read_staged(spark, path)
+
+
+def rows_of_hashes(spark: SparkSession, path: str, hashes: DataFrame) -> DataFrame:
+    """The staged rows whose hash is among ``hashes`` (column ``hashkey``; NULL finds the row
+    without a hash). Only the buckets those hashes fall in are read."""
+    table = read_or_empty(spark, path, f"{STAGED_DDL}, {BUCKET} int")
+    wanted = with_bucket(hashes.select("hashkey").distinct(), table_buckets(spark, path))
+    touched = wanted.select(BUCKET).distinct()  # at most one row per bucket
+    rows = table.join(F.broadcast(touched), BUCKET, "left_semi")
+    return rows.join(wanted, rows["hashkey"].eqNullSafe(wanted["hashkey"]), "left_semi").select(*STAGED_COLUMNS)
+
+
+def look_up(spark: SparkSession, path: str, hashes: DataFrame) -> DataFrame:
+    """The current row of each transaction in ``hashes`` (column ``hashkey``), for support
+    questions and spot checks. Unknown hashes and NULL give no row, repeated ones one row.
+
+    A short list goes into the scan itself, which skips the other buckets' folders and, by
+    their Bloom filters, row groups without a listed hash. A longer one is joined with the
+    buckets it touches."""
+    wanted = hashes.where("hashkey IS NOT NULL").select("hashkey").distinct()
+    listed = with_bucket(wanted, table_buckets(spark, path)).limit(SHORT_LIST + 1).collect()
+    if len(listed) > SHORT_LIST:
+        return rows_of_hashes(spark, path, wanted)
+    table = read_or_empty(spark, path, f"{STAGED_DDL}, {BUCKET} int")
+    touched = sorted({r[BUCKET] for r in listed})
+    return table.where(F.col(BUCKET).isin(touched) & F.col("hashkey").isin([r.hashkey for r in listed])).select(*STAGED_COLUMNS)
+
+
+# Reference SQL of the look-up of the late delivery's transactions over 10 ETH.
+TRANSACTION_LOOKUP_SQL = f"""
+SELECT * FROM ({STG_ETH_SQL})
+WHERE hashkey IN (SELECT hash FROM tx_redeliveries WHERE value > 10000000000000000000)"""

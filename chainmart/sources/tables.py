@@ -80,17 +80,17 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def replace_partitions(df: DataFrame, path: str, by: str) -> None:
+def replace_partitions(df: DataFrame, path: str, by: str, options: dict[str, str] | None = None) -> None:
     """Replace the partitions (column ``by``) of the table at ``path`` that ``df`` has rows of.
 
     Spark removes a partition's old files before the new ones are in place. So the new rows
     are first written beside the table, and a marker then says that they are complete. From
     there on, :func:`finish_replacement` can put them in place again after a stop at any point;
-    after a stop before it, the table is as it was.
+    after a stop before it, the table is as it was. ``options`` are those of the Parquet writer.
     """
     df.write.mode("overwrite").parquet(f"{path}/_pending")
     _mark(df.sparkSession, path, True)
-    finish_replacement(df.sparkSession, path, by)
+    finish_replacement(df.sparkSession, path, by, options)
 
 
 def _mark(spark: SparkSession, path: str, complete: bool) -> None:
@@ -98,12 +98,12 @@ def _mark(spark: SparkSession, path: str, complete: bool) -> None:
     spark.range(1).select(F.lit(complete).alias("complete")).write.mode("overwrite").parquet(f"{path}/_prepared")
 
 
-def finish_replacement(spark: SparkSession, path: str, by: str) -> None:
+def finish_replacement(spark: SparkSession, path: str, by: str, options: dict[str, str] | None = None) -> None:
     """Complete a replacement that was stopped half-way, if there is one."""
     marker = read_if_written(spark, f"{path}/_prepared")
     if marker is not None and marker.where("complete").count():
         pending = spark.read.parquet(f"{path}/_pending")
-        writer = pending.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = pending.write.mode("overwrite").options(**(options or {})).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(by).parquet(path)
         _mark(spark, path, False)
 

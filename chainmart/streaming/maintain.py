@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from chainmart.functions.timeparts import hour_start
 from chainmart.plans import keyed_table, staged_table, staging
 from chainmart.sources.landing import pack_payloads
-from chainmart.sources.tables import checkpoint, read_if_written
+from chainmart.sources.tables import checkpoint
 
 
 def source_stream(
@@ -38,7 +38,7 @@ def source_stream(
     return reader.parquet(path)
 
 
-def _drain(writer, every: str | None = None):
+def drain(writer, every: str | None = None):
     """Run the stream. By default process everything available now and stop (a
     scheduler reruns the job); with ``every`` (for example ``"1 minute"``) keep running
     with that trigger interval and return the running query."""
@@ -53,7 +53,7 @@ def _drain(writer, every: str | None = None):
 
 def stream_landing(source: DataFrame, landing_path: str, checkpoint_path: str, every: str | None = None):
     """Pack arriving source rows into payloads and append them to the landing table."""
-    return _drain(
+    return drain(
         pack_payloads(source)
         .writeStream.format("parquet")
         .option("path", landing_path)
@@ -86,6 +86,12 @@ class Derived:
     buckets: int
 
 
+def remember_affected(keys: DataFrame, path: str) -> DataFrame:
+    """Add ``keys`` to those that a stopped run of the batch has left at ``path``; return all."""
+    keys.distinct().write.mode("append").parquet(path)
+    return checkpoint(keys.sparkSession.read.parquet(path).distinct())
+
+
 def refresh_after_merge(spark: SparkSession, typed: DataFrame, staged_path: str, derived: Derived) -> None:
     """Merge one batch into staging and replace the derived rows of every affected key.
 
@@ -102,9 +108,7 @@ def refresh_after_merge(spark: SparkSession, typed: DataFrame, staged_path: str,
         old = current.join(hashes, current["hashkey"].eqNullSafe(hashes["_h"]), "left_semi")
         affected = affected.unionByName(old.select(derived.key_of().alias(derived.key)))
     unfinished = f"{derived.path}/_affected"
-    left = read_if_written(spark, unfinished)
-    affected = checkpoint((affected if left is None else affected.unionByName(left)).distinct())
-    affected.write.mode("overwrite").parquet(unfinished)
+    affected = remember_affected(affected, unfinished)
     merge_batch(spark, staged_path, typed)
     staged = staged_table.read_staged(spark, staged_path)
     keyed = staged.withColumn("_key", derived.key_of())
@@ -130,7 +134,7 @@ def maintain(
         else:
             refresh_after_merge(spark, typed, staged_path, derived)
 
-    return _drain(
+    return drain(
         source.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path), every
     )
 
