@@ -14,12 +14,15 @@ its entries; then its largest entries are left out, one less than that number, s
 shared one is still in both sets' lists. So no pair that reaches the threshold is lost.
 
 Sets that share an index entry are chained to the entry's first set, never paired with each
-other. The families that arise are compared exactly, in blocks of bounded size.
+other. Families that arise by chance, through texts that share passages but aren't alike, grow
+with the corpus. So large ones are first taken apart: among the sets that share an entry, short
+sketches show for most pairs that they can't link. What still hangs together is compared
+exactly, in blocks of bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -35,6 +38,9 @@ from chainmart.operators.graph import connected_components
 WORDS = 4
 PERCENT = 85
 BLOCK = 1024
+# Sets in a block when only their sketches are compared, and bits of a sketch.
+SKETCH_BLOCK = 4096
+SKETCH_BITS = 1024
 # A set is split anew at most so often; after that its small parts are indexed as well.
 SPLITS = 12
 # Size of the bitmap of keys by which tasks tell most sets that need no comparison.
@@ -116,6 +122,17 @@ def set_keys(grams: np.ndarray, bound: np.ndarray) -> np.ndarray:
     return mix(sums[bound[1:]] - sums[bound[:-1]] + np.diff(bound).astype(_U64)).view(np.int64)
 
 
+def parity_sketches(grams: np.ndarray, bound: np.ndarray) -> pa.Array:
+    """For each set, whether the number of its n-grams in each of ``SKETCH_BITS`` cells is odd.
+    Two sketches never differ in more bits than there are n-grams in only one of the sets."""
+    texts = len(bound) - 1
+    cell = (mix(grams ^ _U64(0x2545F4914F6CDD1D)) % _U64(SKETCH_BITS)).astype(np.int64)
+    odd = np.bincount(cell + np.repeat(np.arange(texts), np.diff(bound)) * SKETCH_BITS, minlength=texts * SKETCH_BITS) & 1
+    ends = np.arange(texts + 1, dtype=np.int32) * (SKETCH_BITS // 8)
+    packed = np.packbits(odd.astype(np.uint8))
+    return pa.BinaryArray.from_buffers(pa.binary(), texts, [None, pa.py_buffer(ends), pa.py_buffer(packed)])
+
+
 def index_entries(grams: np.ndarray, bound: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(entry, set number) for all index entries of the sets."""
     sizes = np.diff(bound)
@@ -181,7 +198,21 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         part = np.zeros((n, width), np.float32)
         part[owner[a:b], column[a:b] - low] = 1
         common += part @ part.T
-    link = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    return smallest_reachable(100 * common >= percent * (sizes[:, None] + sizes[None, :] - common))
+
+
+def possibly_linked(sizes: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
+    """As :func:`linked`, over all links that the sets' sizes and sketches don't rule out."""
+    bits = np.unpackbits(sketches, axis=1).astype(np.float32)
+    ones = bits.sum(1)
+    apart = ones[:, None] + ones[None, :] - 2 * (bits @ bits.T)
+    apart = np.maximum(apart, np.abs(sizes[:, None] - sizes[None, :]))
+    return smallest_reachable(apart <= differences(sizes[:, None], sizes[None, :], percent))
+
+
+def smallest_reachable(link: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that links lead to."""
+    n = len(link)
     np.fill_diagonal(link, True)
     label = np.arange(n)
     while True:
@@ -228,9 +259,8 @@ def ngram_groups(
             for words in words_of(batch.column(1), fold=True):
                 grams, bound = ngram_sets(words, n)
                 ids = batch.column(0).slice(words.first, words.texts)
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(set_keys(grams, bound)), pa.array(np.diff(bound))], names=["id", "key", "n"]
-                )
+                columns = [ids, pa.array(set_keys(grams, bound)), pa.array(np.diff(bound)), parity_sketches(grams, bound)]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "key", "n", "sketch"])
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task are indexed once
@@ -246,17 +276,16 @@ def ngram_groups(
                     [pa.array(entry), pa.array(keys[fresh][owner])], names=["entry", "key"]
                 )
 
-    sets = stored(source.mapInArrow(summaries, "id long, key long, n long"), "ngram-sets")
+    sets = stored(source.mapInArrow(summaries, "id long, key long, n long, sketch binary"), "ngram-sets")
     by_entry = Window.partitionBy("entry").orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    chained = (
+    shared = (
         source.select("text")
         .mapInArrow(entries, "entry long, key long")
-        .select(F.first("key").over(by_entry).alias("src"), F.col("key").alias("dst"))
+        .select("entry", F.first("key").over(by_entry).alias("src"), F.col("key").alias("dst"))
         .where("src != dst")
-        .distinct()
     )
-    families = connected_components(chained)
-    links = _exact_links(source, sets, families, n, percent, block)
+    shared = stored(shared, "ngram-shared-entries")
+    links = _exact_links(source, sets, shared, n, percent, block)
     classes = sets.where("n > 0").groupBy("key").agg(F.min("id").alias("first_id"))
     joined = stored(connected_components(links).join(classes, F.col("node") == F.col("key")), "ngram-links")
     lowest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -284,20 +313,16 @@ def _key_bitmap(keys: DataFrame) -> np.ndarray:
     return table.view(_U64)
 
 
-def _exact_links(
-    source: DataFrame, sets: DataFrame, families: DataFrame, n: int, percent: int, block: int
-) -> DataFrame:
-    """(src, dst): links between set keys that join all sets of a family that are linked.
+def _paired_blocks(members: DataFrame, percent: int, block: int) -> DataFrame:
+    """(key, groups): the groups in which each set of ``members`` (key, n, family) is compared.
 
     A family of up to ``block`` sets is compared in one piece. A larger one is divided by
     size band and key into blocks of about half that size, and every two blocks that can
     hold a link are compared, each pair as a group of its own.
     """
-    first = sets.where("n > 0").groupBy("key").agg(F.first("n").alias("n"))
     limits = band_limits(percent)
-    members = families.join(first, F.col("node") == F.col("key")).select("key", "n", F.col("component").alias("family"))
     bands = F.array_size(F.filter(F.array(*[F.lit(int(x)) for x in limits]), lambda x: x < F.col("n")))
-    members = stored(members.withColumn("band", bands), "ngram-families")
+    members = members.withColumn("band", bands)
     counts = members.groupBy("family", "band").agg(F.count("*").alias("size"))
     plans = counts.groupBy("family").agg(
         F.sum("size").alias("total"),
@@ -321,53 +346,102 @@ def _exact_links(
             F.transform(others(-1), lambda j: pair(2 * F.col("band") - 1, j, part)),
         )
     )
-    wanted = members.join(plans, "family").select("key", groups.alias("groups"))
-    bitmap = _key_bitmap(members)
+    return members.join(plans, "family").select("key", groups.alias("groups"))
 
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            for words in words_of(batch.column(0), fold=True):
-                grams, bound = ngram_sets(words, n)
-                keys = set_keys(grams, bound)
-                place = keys % KEY_BITS
-                listed = (bitmap[place // 64] >> (place % 64).astype(_U64)) & _U64(1) == 1
-                listed[listed] = [not (k in seen or seen.add(k)) for k in keys[listed].tolist()]
-                binary = pa.LargeBinaryArray.from_buffers(
-                    pa.large_binary(), words.texts, [None, pa.py_buffer(bound * 8), pa.py_buffer(grams.tobytes())]
-                )
-                columns = [pa.array(keys), binary.cast(pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["key", "grams"]).filter(pa.array(listed))
+
+def _links_in_groups(rows: DataFrame, label: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    """(src, dst): the links that ``label`` finds among the sets of each group. ``rows`` have a
+    key, the groups it is compared in, and the columns that ``label`` reads; it returns for
+    each set the number of the first one that it hangs together with."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in complete_groups(batches):
-            group, key = np.asarray(table.column(0)), np.asarray(table.column(1))
-            grams = table.column(2)
+            group, key = np.asarray(table.column("group")), np.asarray(table.column("key"))
             cuts = [0, *(np.flatnonzero(group[1:] != group[:-1]) + 1).tolist(), len(group)]
             src, dst = [], []
             for a, b in zip(cuts, cuts[1:], strict=False):
                 own, at = np.unique(key[a:b], return_index=True)
                 if len(own) > 1:
-                    label = linked([np.frombuffer(grams[a + int(i)].as_buffer(), _U64) for i in at], percent)
-                    moved = label != np.arange(len(own))
+                    first = label(table.slice(a, b - a).take(pa.array(at)))
+                    moved = first != np.arange(len(own))
                     src.append(own[moved])
-                    dst.append(own[label[moved]])
+                    dst.append(own[first[moved]])
             if src:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(src)), pa.array(np.concatenate(dst))], names=["src", "dst"]
                 )
 
+    others = [c for c in rows.columns if c not in ("groups", "key")]
     return (
-        source.select("text")
-        .mapInArrow(contents, "key long, grams binary")
-        .join(wanted, "key")
-        .select(F.explode("groups").alias("group"), "key", "grams")
+        rows.select(F.explode("groups").alias("group"), "key", *others)
         .repartition("group")
         .sortWithinPartitions("group")
         .mapInArrow(compare, "src long, dst long")
     )
 
 
+def _taken_apart(members: DataFrame, sets: DataFrame, shared: DataFrame, percent: int, block: int) -> DataFrame:
+    """``members`` (key, n, family) with each family of more than ``block`` sets replaced by
+    the smaller ones that sizes and sketches leave of it; sets that are left alone go.
+
+    Linked sets share an index entry, so only those are compared that ``shared`` lists under
+    the same one. Entries with the same sets are taken once."""
+    totals = members.groupBy("family").agg(F.count("*").alias("total"))
+    large = totals.where(F.col("total") > block).select("family")
+    if large.isEmpty():
+        return members
+    crowded = stored(members.join(large, "family", "left_semi").select("key", "n"), "ngram-large-families")
+    met = shared.join(crowded.select(F.col("key").alias("dst")), "dst", "left_semi")
+    listed = stored(met.select("entry", F.explode(F.array("src", "dst")).alias("key")).distinct(), "ngram-listed")
+    same = listed.groupBy("entry").agg(F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("key"))).alias("family"))
+    met = listed.join(stored(same, "ngram-entry-members"), "entry").select("key", "family").distinct()
+    pairs = _paired_blocks(met.join(crowded, "key"), percent, SKETCH_BLOCK)
+    sketches = sets.join(crowded, "key", "left_semi").groupBy("key").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+
+    def label(rows: pa.Table) -> np.ndarray:
+        bits = np.stack([np.frombuffer(x.as_buffer(), np.uint8) for x in rows.column("sketch")])
+        return possibly_linked(rows.column("n").to_numpy(), bits, percent)
+
+    near = _links_in_groups(sketches.join(pairs, "key"), label)
+    smaller = connected_components(near).select(F.col("node").alias("key"), F.col("component").alias("family"))
+    smaller = smaller.join(crowded, "key").select("key", "n", "family")
+    return stored(members.join(large, "family", "left_anti").select("key", "n", "family").unionByName(smaller), "ngram-smaller-families")
+
+
+def _exact_links(
+    source: DataFrame, sets: DataFrame, shared: DataFrame, n: int, percent: int, block: int
+) -> DataFrame:
+    """(src, dst): links between set keys that join all sets that are linked. ``shared`` has
+    every index entry (entry, src, dst) of a set dst beside the entry's first set src."""
+    families = connected_components(shared)
+    first = sets.where("n > 0").groupBy("key").agg(F.first("n").alias("n"))
+    members = families.join(first, F.col("node") == F.col("key")).select("key", "n", F.col("component").alias("family"))
+    members = _taken_apart(stored(members, "ngram-families"), sets, shared, percent, block)
+    wanted = _paired_blocks(members, percent, block)
+    bitmap = _key_bitmap(members)
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for words in words_of(batch.column(0), fold=True):
+                grams, bound = ngram_sets(words, n)
+                keys = set_keys(grams, bound)
+                place = keys % KEY_BITS
+                listed = (bitmap[place // 64] >> (place % 64).astype(_U64)) & _U64(1) == 1
+                listed[listed] = [not (k in seen or seen.add(k)) for k in keys[listed].tolist()]
+                binary = pa.LargeBinaryArray.from_buffers(
+                    pa.large_binary(), words.texts, [None, pa.py_buffer(bound * 8), pa.py_buffer(grams.tobytes())]
+                )
+                columns = [pa.array(keys), binary.cast(pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "grams"]).filter(pa.array(listed))
+
+    def label(rows: pa.Table) -> np.ndarray:
+        return linked([np.frombuffer(x.as_buffer(), _U64) for x in rows.column("grams")], percent)
+
+    contents_of_members = source.select("text").mapInArrow(contents, "key long, grams binary").join(wanted, "key")
+    return _links_in_groups(contents_of_members, label)
+
+
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents with the smallest id of their group, with all their columns; of rows
     that repeat both id and text, one stays. Rows without an id are told apart by their text

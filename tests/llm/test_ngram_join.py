@@ -53,12 +53,13 @@ def rows():
     return out
 
 
-def test_groups_equal_brute_force(spark, rows):
+def test_groups_equal_brute_force(spark, rows, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     expected = brute_force(rows)
     assert len({c for _, _, c in expected}) < len(expected) - 60
     assert sorted(map(tuple, ngram_groups(docs).collect())) == expected
-    # families of more than a block are compared block by block
+    # larger families are taken apart by sketches, then compared block by block
+    monkeypatch.setattr(ngram_join, "SKETCH_BLOCK", 6)
     assert sorted(map(tuple, ngram_groups(docs, block=8).collect())) == expected
 
 
@@ -78,6 +79,23 @@ def test_every_similar_pair_shares_an_index_entry(percent):
             assert set(entry[owner == 0]) & set(entry[owner == 1])
 
 
+def test_sketches_rule_out_unlike_sets_and_no_link():
+    rng = np.random.default_rng(2)
+    for size in [1, 3, 40, 300, 3000]:
+        base = rng.integers(0, 1 << 63, 2 * size, dtype=np.uint64)
+        sets = [np.unique(base[k : k + size]) for k in (0, 0, size // 12, size // 6, size)]
+        bound = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+        sketches = ngram_join.parity_sketches(np.concatenate(sets), bound).to_pylist()
+        bits = np.stack([np.frombuffer(s, np.uint8) for s in sketches])
+        for a in range(5):
+            for b in range(a):
+                apart = np.unpackbits(bits[a] ^ bits[b]).sum()
+                assert apart <= len(np.setxor1d(sets[a], sets[b]))
+        found = ngram_join.possibly_linked(np.diff(bound), bits, 80)
+        assert found[1] == 0 and found[2] == 0
+        assert size > 300 or found[4] == 4
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark, rows):
     docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string").withColumn("Key", F.lit("x"))
     out = one_of_each_group(docs)
