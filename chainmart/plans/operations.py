@@ -13,9 +13,9 @@ from chainmart.config import HIGH_VALUE_FLOOR_WEI
 from chainmart.plans import staged_table, staging
 from chainmart.plans.build import MART_NAMES
 from chainmart.plans.checks import check_report
-from chainmart.schema import STAGED_COLUMNS
+from chainmart.schema import STAGED_COLUMNS, STAGED_FIELDS
 from chainmart.sources.landing import LOAD_DATE, daily_high_value_rows, pack_payloads, wei_literal
-from chainmart.sources.tables import new_run_dir, read_or_empty, write_table
+from chainmart.sources.tables import new_run_dir, read_if_written, read_or_empty, write_table
 from chainmart.sources.target import Target
 
 RUNS = "daily_runs"
@@ -142,6 +142,50 @@ def compacted_landing(landing: DataFrame) -> DataFrame:
     return stored.join(newest, "hashkey", "left").where(needed).select("payload").distinct()
 
 
+def lasting_landing(first: DataFrame, path: str) -> str:
+    """The folder below ``path`` of a landing table that starts with the payloads of ``first``.
+
+    A marker says that they are all there. Nothing is appended before that, so a copy that was
+    stopped is made anew without losing anything."""
+    if read_if_written(first.sparkSession, f"{path}/_started") is None:
+        started = write_table(first.select("payload"), f"{path}/landing")
+        write_table(started.agg(F.count("*").alias("payloads")), f"{path}/_started")
+    return f"{path}/landing"
+
+
+def repair_landing(staged: DataFrame, landing_path: str) -> DataFrame:
+    """Append what the landing table lacks of the source's high-value transactions.
+
+    ``staged`` has the source's current row of each hash. Of those above the value floor, one
+    is ``missing`` if the landing table can't stage its hash, and ``outdated`` if it stages an
+    older version with another status or block (no ``last_modified`` counts as newest). Each
+    gets a payload of its own; what has landed before stays, also where it is newer.
+
+    Returns (hashkey, tx_date, reason) for each payload appended. What is lacking is worked out
+    from the landing table itself, so after a stop a rerun appends just the rest.
+    """
+    spark = staged.sparkSession
+    parsed = staging.parse_payload_text(spark.read.schema("payload string").parquet(landing_path))
+    fields = F.struct("receipt_status", "block_number", "last_modified")
+    landed = staging.stg_eth_payloads(parsed).where("hashkey IS NOT NULL").select("hashkey", fields.alias("landed"))
+    changed = ~F.col("receipt_status").eqNullSafe(F.col("landed.receipt_status")) | ~F.col("block_number").eqNullSafe(
+        F.col("landed.block_number")
+    )
+    newer = F.col("landed.last_modified").isNotNull() & F.coalesce(F.col("last_modified") > F.col("landed.last_modified"), F.lit(True))
+    reason = F.when(F.col("landed").isNull(), "missing").when(changed & newer, "outdated")
+    payload = F.to_json(F.to_variant_object(F.struct(*[F.col(name).alias(key) for name, key, _ in STAGED_FIELDS])))
+    lacking = (
+        staged.where((F.col("value_wei") > wei_literal(HIGH_VALUE_FLOOR_WEI)) & F.col("hashkey").isNotNull())
+        .join(landed, "hashkey", "left")
+        .select("hashkey", "tx_date", reason.alias("reason"), payload.alias("payload"))
+        .where("reason IS NOT NULL")
+    )
+    # Stored first, since the landing table is read to find them and then written to.
+    lacking = write_table(lacking, f"{new_run_dir(spark, 'repair_landing')}/lacking")
+    lacking.select("payload").write.mode("append").parquet(landing_path)
+    return lacking.select("hashkey", "tx_date", "reason")
+
+
 def landing_reconciliation(staged: DataFrame, landed: DataFrame, label: str = "landing_reconciliation") -> DataFrame:
     """Per day, how far the landing table has what the load rule wants of the source.
 

@@ -146,3 +146,43 @@ def test_reconciliation_by_hand_and_without_a_shuffle_below_the_join(spark):
     assert {r[0]: tuple(r)[1:] for r in found.collect()} == {day: (4, 1, 1, 2, 0, 0), next_day: (0, 0, 0, 2, 1, 1), None: (0, 0, 0, 1, 0, 0)}
     plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
     assert "SortMergeJoin" in plan and "Exchange" not in plan[plan.index("SortMergeJoin") :]
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd_dir"])
+def test_repaired_landing_stages_the_source_versions(spark, folder, request, tmp_path):
+    folder = request.getfixturevalue(folder)
+    appended = jobs.repair_landing(spark, folder, str(tmp_path))
+    listed = [r.hashkey for r in appended.collect()]
+    assert listed and len(set(listed)) == len(listed)
+    landing = spark.read.parquet(f"{tmp_path}/landing")
+    assert landing.count() == read_table(spark, folder, "tx_landing").count() + len(listed)
+    keys = appended.select("hashkey")
+    staged = staging.stg_eth_payloads(staging.parse_payload_text(landing)).join(keys, "hashkey", "left_semi")
+    assert table(staged) == table(staging.stg_eth(read_table(spark, folder, "eth_transactions")).join(keys, "hashkey", "left_semi"))
+    assert jobs.repair_landing(spark, folder, str(tmp_path)).isEmpty()
+
+
+def test_repair_by_hand_also_after_a_stop(spark, tmp_path):
+    day, old, new = dt.date(2024, 2, 1), dt.datetime(2024, 2, 1), dt.datetime(2024, 2, 2)
+
+    def rows(*values):
+        given = spark.createDataFrame(values, "hashkey string, receipt_status long, last_modified timestamp_ntz, eth long")
+        wei = (F.col("eth").cast("decimal(38,0)") * 10**18).cast("decimal(38,0)")
+        given = given.select("hashkey", "receipt_status", "last_modified", wei.alias("value_wei"), F.lit(day).alias("tx_date"))
+        return spark.createDataFrame([], STAGED_DDL).unionByName(given, True)
+
+    source = rows(
+        ("late", 1, old, 11), ("fixed", 1, new, 11), ("open", None, None, 11), ("same", 1, new, 11), ("newer", 1, old, 11),
+        ("newest", 1, new, 11), ("small", 1, old, 10), (None, 1, new, 11),
+    )
+    landed = [("fixed", 0, old), ("open", 1, new), ("same", 1, old), ("newer", 0, new), ("newest", 0, None), ("unknown", 1, old)]
+    texts = [json.dumps({"hash": h, "receipt_status": s, "last_modified": m and str(m)}) for h, s, m in landed]
+    first = spark.createDataFrame([(t,) for t in [*texts, "junk", None]], "payload string")
+    expected = {("late", day, "missing"), ("fixed", day, "outdated"), ("open", day, "outdated")}
+    whole = operations.lasting_landing(first, f"{tmp_path}/whole")
+    assert {tuple(r) for r in operations.repair_landing(source, whole).collect()} == expected
+    # A stop has left one of the payloads in the table.
+    stopped = operations.lasting_landing(first, f"{tmp_path}/stopped")
+    spark.read.parquet(whole).where("payload LIKE '%late%'").write.mode("append").parquet(stopped)
+    assert {r.hashkey for r in operations.repair_landing(source, stopped).collect()} == {"fixed", "open"}
+    assert table(spark.read.parquet(stopped)) == table(spark.read.parquet(whole))
