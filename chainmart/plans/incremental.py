@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainmart.operators.dedup import latest_per_key
+from chainmart.operators.keyfilter import split_by_keys
 from chainmart.plans import enrich, marts, staging
 from chainmart.plans.keyed_table import BY_DAY, read_keyed, replace_keys, rows_of_keys, store_keyed
 from chainmart.schema import STAGED_COLUMNS
@@ -33,12 +34,12 @@ RANKED = "contract_leaderboard"
 class Kept:
     """How a mart is kept: ``key`` is its key column, stored by day or in buckets; ``touched``
     gives the keys that a staged row belongs to; ``rebuild`` computes the rows of some keys
-    (a frame with column ``key``)."""
+    (a stored frame with column ``key``) or, given None, of all. It may add those of other keys."""
 
     key: str
     by_day: bool
     touched: Callable[[], Column]
-    rebuild: Callable[[DataFrame], DataFrame]
+    rebuild: Callable[[DataFrame | None], DataFrame]
 
 
 class IncrementalMarts:
@@ -58,10 +59,7 @@ class IncrementalMarts:
                 "contract_address", False, lambda: F.when(called, F.array("to_address")).otherwise(F.array().cast("array<string>")), self._contracts
             ),
             "block_activity": Kept("block_number", False, lambda: F.array("block_number"), self._blocks),
-            "failed_tx_analysis": Kept(
-                "failure_date", True, day,
-                lambda k: marts.failed_tx_analysis(self._days(k.withColumnRenamed("failure_date", "tx_date")), price),
-            ),
+            "failed_tx_analysis": Kept("failure_date", True, day, lambda k: marts.failed_tx_analysis(self._days(k), price)),
         }
 
     def _file(self, name: str) -> str:
@@ -74,23 +72,31 @@ class IncrementalMarts:
     def _transfers(self, staged: DataFrame) -> DataFrame:
         return enrich.int_eth_transfers(staged, self.price)
 
-    def _days(self, keys: DataFrame) -> DataFrame:
-        return rows_of_keys(self.spark, self._file(STAGED), "tx_date", keys, BY_DAY).select(*STAGED_COLUMNS)
+    def _days(self, keys: DataFrame | None) -> DataFrame:
+        if keys is None:
+            return self.staged
+        return rows_of_keys(self.spark, self._file(STAGED), "tx_date", keys.toDF("tx_date"), BY_DAY).select(*STAGED_COLUMNS)
+
+    def _near(self, rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+        """All rows of ``keys``, and maybe those of some other keys."""
+        return rows if keys is None else split_by_keys(rows, keys.columns[0], keys)[0]
 
     def _of(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Exactly the rows of ``keys``."""
         (key,) = keys.columns
-        return rows.join(keys.withColumnRenamed(key, "_wanted"), F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
+        wanted = keys.select(F.col(key).alias("_wanted")).distinct()
+        return rows.join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
 
-    def _blocks(self, keys: DataFrame) -> DataFrame:
-        return marts.block_activity(self._of(self.staged, keys))
+    def _blocks(self, keys: DataFrame | None) -> DataFrame:
+        return marts.block_activity(self._near(self.staged, keys))
 
-    def _wallets(self, keys: DataFrame) -> DataFrame:
+    def _wallets(self, keys: DataFrame | None) -> DataFrame:
         ledger = marts.wallet_ledger(self._transfers(self.staged))
-        return marts.wallet_profiles(self._of(ledger, keys), self.read("whale_alert"), self.price)
+        return marts.wallet_profiles(self._near(ledger, keys), self.read("whale_alert"), self.price)
 
-    def _contracts(self, keys: DataFrame) -> DataFrame:
+    def _contracts(self, keys: DataFrame | None) -> DataFrame:
         activity = enrich.int_eth_contract_activity(self._transfers(self.staged))
-        return marts.contract_usage(self._of(activity, keys), self.price)
+        return marts.contract_usage(self._near(activity, keys), self.price)
 
     def _stored(self, name: str) -> str:
         return self._file("contract_usage" if name == RANKED else name)
@@ -109,8 +115,7 @@ class IncrementalMarts:
         """Store the staged table and all marts from the start."""
         store_keyed(staged, self._file(STAGED), "tx_date", BY_DAY)
         for name, kept in self.marts.items():
-            keys = self.staged.select(F.explode(kept.touched()).alias(kept.key)).distinct()
-            store_keyed(kept.rebuild(keys), self._stored(name), kept.key, self._layout(name))
+            store_keyed(kept.rebuild(None), self._stored(name), kept.key, self._layout(name))
         self._rank()
 
     def _changes(self, typed: DataFrame) -> DataFrame:
@@ -120,8 +125,8 @@ class IncrementalMarts:
         delivered = write_table(delivered, f"{new_run_dir(self.spark, 'incremental')}/delivered")
         # Of the whole table only hashes and days are read; then the rows of the days found.
         hashes = delivered.select("hashkey")
-        days = self._of(self.staged.select("hashkey", "tx_date"), hashes).select("tx_date").distinct()
-        before = self._of(self._days(days), hashes)
+        days = self._near(self.staged.select("hashkey", "tx_date"), hashes).select("tx_date").distinct()
+        before = self._of(self._near(self._days(days), hashes), hashes)
         after = latest_per_key(before.unionByName(delivered), "hashkey", "last_modified", staging.version_tie_breakers())
         old = before.select(F.col("hashkey").alias("_hash"), F.struct(*STAGED_COLUMNS).alias("old"))
         new = after.select("hashkey", F.struct(*STAGED_COLUMNS).alias("new"))
@@ -147,7 +152,8 @@ class IncrementalMarts:
         counts = []
         for name, kept in self.marts.items():
             if not keys[name].isEmpty():
-                rebuilt = kept.rebuild(keys[name])
+                # The exact join meets finished rows, which are few and narrow beside the transactions.
+                rebuilt = self._of(kept.rebuild(keys[name]), keys[name])
                 replace_keys(self.spark, self._stored(name), kept.key, keys[name], rebuilt, self._layout(name))
                 if name == RANKED:
                     self._rank()
@@ -158,11 +164,12 @@ class IncrementalMarts:
 
     def _replace_days(self, changes: DataFrame) -> None:
         """Put the new rows in place of the old ones in the staged table."""
-        days = changes.select(F.explode(F.array("old.tx_date", "new.tx_date")).alias("tx_date"), F.col("old").isNotNull().alias("known"))
-        days = days.where("known OR tx_date IS NOT NULL").select("tx_date").distinct()
+        days = changes.select(F.explode(F.array_compact(F.array("old", "new"))).alias("row")).select("row.tx_date").distinct()
         if days.isEmpty():
             return
-        changed = changes.select(F.col("new.hashkey").alias("_changed"))
-        kept = self._days(days).join(changed, F.col("hashkey").eqNullSafe(F.col("_changed")), "left_anti")
-        rows = kept.unionByName(changes.select("new.*"))
+        changed = changes.select("new.hashkey")
+        near, others = split_by_keys(self._days(days), "hashkey", changed)
+        changed = changed.withColumnRenamed("hashkey", "_changed")
+        kept = near.join(changed, F.col("hashkey").eqNullSafe(F.col("_changed")), "left_anti")
+        rows = others.unionByName(kept).unionByName(changes.select("new.*"))
         replace_keys(self.spark, self._file(STAGED), "tx_date", days, rows, BY_DAY)

@@ -2,8 +2,8 @@
 
 The table is partitioned by a hash bucket of its key. Replacing a set of keys reads
 only the buckets those keys fall in, drops the old rows of those keys, adds the new
-rows, and overwrites just those partitions. A key with no new row is kept as a
-not-live marker row, so a bucket whose keys all vanish is still rewritten; readers see
+rows, and overwrites just those partitions. Each replaced bucket gets a not-live marker
+row, so a bucket whose keys all vanish is still rewritten; readers see
 live rows only. Repeating a replacement, or rerunning one interrupted half-way, gives
 the same table.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainmart.sources.tables import finish_replacement, read_if_written, replace_partitions
+from chainmart.sources.tables import COMPRESSED, finish_replacement, read_if_written, replace_partitions
 
 BUCKET = "key_bucket"
 LIVE = "is_live"
@@ -33,7 +33,8 @@ def _bucket(key: str, buckets: int):
 def store_keyed(rows: DataFrame, path: str, key: str, buckets: int) -> None:
     """Replace the whole table at ``path`` with ``rows``."""
     live = rows.withColumn(LIVE, F.lit(True)).withColumn(BUCKET, _bucket(key, buckets))
-    live.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    # Large buckets are dealt to several tasks.
+    live.hint("rebalance", F.col(BUCKET)).write.mode("overwrite").options(**COMPRESSED).partitionBy(BUCKET).parquet(path)
 
 
 def rows_of_keys(spark: SparkSession, path: str, key: str, keys: DataFrame, buckets: int) -> DataFrame:
@@ -42,6 +43,8 @@ def rows_of_keys(spark: SparkSession, path: str, key: str, keys: DataFrame, buck
     keys = keys.select(key).distinct()
     touched = [r[0] for r in keys.select(_bucket(key, buckets)).distinct().collect()]
     rows = spark.read.parquet(path).where(F.col(BUCKET).isin(touched) & F.col(LIVE)).drop(LIVE, BUCKET)
+    if buckets == BY_DAY:
+        return rows  # a bucket has no other key
     return rows.join(keys.withColumnRenamed(key, "_wanted"), F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
 
 
@@ -53,23 +56,18 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame:
 def replace_keys(
     spark: SparkSession, path: str, key: str, keys: DataFrame, rows: DataFrame, buckets: int
 ) -> None:
-    """Make the rows of ``keys`` (column ``key``) in the table at ``path`` equal ``rows``."""
+    """Make the rows of ``keys`` (column ``key``) in the table at ``path`` equal ``rows``, which
+    has no other keys. ``keys`` is read several times and should be stored, ``rows`` once."""
     keys = keys.select(key).distinct()
-    live = rows.withColumn(LIVE, F.lit(True))
-    gone = keys.join(rows.select(key), keys[key].eqNullSafe(rows[key]), "left_anti").select(
-        *[
-            (F.col(key) if f.name == key else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in rows.schema.fields
-        ],
-        F.lit(False).alias(LIVE),
-    )
-    fresh = live.unionByName(gone).withColumn(BUCKET, _bucket(key, buckets))
+    touched = keys.select(_bucket(key, buckets).alias(BUCKET)).distinct()
+    empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields]
+    fresh = rows.withColumn(LIVE, F.lit(True)).withColumn(BUCKET, _bucket(key, buckets))
+    fresh = fresh.unionByName(touched.select(*empty, F.lit(False).alias(LIVE), BUCKET))
     finish_replacement(spark, path, BUCKET)
     current = read_if_written(spark, path)
-    if current is not None:
+    if current is not None and buckets != BY_DAY:  # a day's bucket has no other key to keep
         # At most one row per bucket, so broadcasting it is bounded by the bucket count.
-        touched = fresh.select(BUCKET).distinct()
-        kept = current.join(F.broadcast(touched), BUCKET, "left_semi").join(
+        kept = current.where(F.col(LIVE)).join(F.broadcast(touched), BUCKET, "left_semi").join(
             keys, current[key].eqNullSafe(keys[key]), "left_anti"
         )
         fresh = kept.select(*fresh.columns).unionByName(fresh)
