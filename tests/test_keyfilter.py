@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from chainmart.operators import keyfilter
-from chainmart.plans import staging
+from chainmart.plans import staged_table, staging
 from chainmart.sources.tables import read_table
 
 
@@ -26,3 +26,14 @@ def test_staging_apart_gives_the_staged_set(spark, folder, request):
     typed = staging.typed_from_source(read_table(spark, request.getfixturevalue(folder), "eth_transactions"))
     apart, whole = staging.stage_apart(typed), staging.stage(typed)
     assert apart.exceptAll(whole).isEmpty() and whole.exceptAll(apart).isEmpty()
+
+
+def test_a_merge_does_not_shuffle_untouched_transactions(spark, sf0001, tmp_path, monkeypatch):
+    typed = staging.typed_from_source(read_table(spark, sf0001, "eth_transactions"))
+    path = str(tmp_path / "staged")
+    staged_table.store_staged(typed, path, 4)
+    ranked = []
+    latest = staged_table.latest_per_key
+    monkeypatch.setattr(staged_table, "latest_per_key", lambda df, *args: ranked.append(df.count()) or latest(df, *args))
+    staged_table.merge_into_staged(spark, path, typed.limit(10))
+    assert ranked[0] <= 20
