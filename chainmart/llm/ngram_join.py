@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from chainmart.llm.frames import free_name, stored
 from chainmart.llm.words import Words, mix, range_hashes, words_of
 from chainmart.operators.graph import connected_components
+from chainmart.operators.keyfilter import split_by_keys
 
 WORDS = 4
 PERCENT = 85
@@ -450,7 +451,10 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     by_text = F.xxhash64(text_col).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
     keyed = docs.withColumn(key, F.coalesce(F.col(id_col).cast("long"), by_text))
     groups = ngram_groups(keyed, key, text_col, **options)
-    first = stored(groups.where(F.col(key) == F.col("component_id")).select(key), "ngram-kept")
-    kept = keyed.join(first.distinct(), key, "left_semi")
+    marked = stored(groups.select(key, (F.col(key) == F.col("component_id")).alias("first")), "ngram-kept")
+    first = marked.where("first").select(key)
+    # Most documents stay. Only those that may have to go are shuffled with their texts.
+    doubtful, certain = split_by_keys(keyed, key, marked.where("NOT first").select(key))
+    kept = certain.unionByName(doubtful.join(first.distinct(), key, "left_semi"))
     kept = kept.dropDuplicates([key, text_col]) if first.count() > first.distinct().count() else kept
     return kept.select(*docs.columns)

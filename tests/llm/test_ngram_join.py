@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chainmart.llm import ngram_join
 from chainmart.llm.ngram_join import index_entries, ngram_groups, one_of_each_group
+from chainmart.operators.keyfilter import split_by_keys
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -103,6 +104,19 @@ def test_one_document_of_each_group_stays_with_its_columns(spark, rows):
     assert sorted(r.doc_id for r in out.collect()) == sorted({c for _, _, c in brute_force(rows)})
 
 
+def test_only_documents_that_may_go_are_shuffled_with_their_texts(spark, rows, monkeypatch):
+    doubtful = []
+
+    def counted(*given):
+        parts = split_by_keys(*given)
+        doubtful.append(parts[0].count())
+        return parts
+
+    monkeypatch.setattr(ngram_join, "split_by_keys", counted)
+    kept = one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).count()
+    assert doubtful == [len(rows) - kept]
+
+
 def test_documents_without_an_id_stay_unless_they_are_copies(spark):
     text = lambda k: " ".join(f"u{k}x{i}" for i in range(50))
     rows = [(None, text(0)), (None, text(1)), (None, text(1)), (7, text(2)), (None, text(2) + " more"), (-3, text(3)), (None, None)]
