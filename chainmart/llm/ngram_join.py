@@ -315,13 +315,13 @@ def _key_bitmap(keys: DataFrame) -> np.ndarray:
 
 
 def _paired_blocks(members: DataFrame, percent: int, block: int) -> DataFrame:
-    """(key, groups): the groups in which each set of ``members`` (key, n, family) is compared.
+    """``members`` (key, n, family and others) with the ``groups`` in which each set is compared.
 
     A family of up to ``block`` sets is compared in one piece. A larger one is divided by
     size band and key into blocks of about half that size, and every two blocks that can
     hold a link are compared, each pair as a group of its own.
     """
-    limits = band_limits(percent)
+    limits, kept = band_limits(percent), [c for c in members.columns if c != "family"]
     bands = F.array_size(F.filter(F.array(*[F.lit(int(x)) for x in limits]), lambda x: x < F.col("n")))
     members = members.withColumn("band", bands)
     counts = members.groupBy("family", "band").agg(F.count("*").alias("size"))
@@ -347,7 +347,7 @@ def _paired_blocks(members: DataFrame, percent: int, block: int) -> DataFrame:
             F.transform(others(-1), lambda j: pair(2 * F.col("band") - 1, j, part)),
         )
     )
-    return members.join(plans, "family").select("key", groups.alias("groups"))
+    return members.join(plans, "family").select(*kept, groups.alias("groups"))
 
 
 def _links_in_groups(rows: DataFrame, label: Callable[[pa.Table], np.ndarray]) -> DataFrame:
@@ -396,14 +396,15 @@ def _taken_apart(members: DataFrame, sets: DataFrame, shared: DataFrame, percent
     listed = stored(met.select("entry", F.explode(F.array("src", "dst")).alias("key")).distinct(), "ngram-listed")
     same = listed.groupBy("entry").agg(F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("key"))).alias("family"))
     met = listed.join(stored(same, "ngram-entry-members"), "entry").select("key", "family").distinct()
-    pairs = _paired_blocks(met.join(crowded, "key"), percent, SKETCH_BLOCK)
     sketches = sets.join(crowded, "key", "left_semi").groupBy("key").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+    # Stored, so that each set gets its size and sketch once for all that it is compared in.
+    pairs = _paired_blocks(stored(met.join(sketches, "key"), "ngram-sketches"), percent, SKETCH_BLOCK)
 
     def label(rows: pa.Table) -> np.ndarray:
         bits = np.stack([np.frombuffer(x.as_buffer(), np.uint8) for x in rows.column("sketch")])
         return possibly_linked(rows.column("n").to_numpy(), bits, percent)
 
-    near = _links_in_groups(sketches.join(pairs, "key"), label)
+    near = _links_in_groups(pairs, label)
     smaller = connected_components(near).select(F.col("node").alias("key"), F.col("component").alias("family"))
     smaller = smaller.join(crowded, "key").select("key", "n", "family")
     return stored(members.join(large, "family", "left_anti").select("key", "n", "family").unionByName(smaller), "ngram-smaller-families")
@@ -418,7 +419,7 @@ def _exact_links(
     first = sets.where("n > 0").groupBy("key").agg(F.first("n").alias("n"))
     members = families.join(first, F.col("node") == F.col("key")).select("key", "n", F.col("component").alias("family"))
     members = _taken_apart(stored(members, "ngram-families"), sets, shared, percent, block)
-    wanted = _paired_blocks(members, percent, block)
+    wanted = _paired_blocks(members, percent, block).drop("n")
     bitmap = _key_bitmap(members)
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

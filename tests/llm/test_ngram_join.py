@@ -117,6 +117,19 @@ def test_only_documents_that_may_go_are_shuffled_with_their_texts(spark, rows, m
     assert doubtful == [len(rows) - kept]
 
 
+def test_sketches_are_joined_once(spark, rows, monkeypatch):
+    plans, compare = [], ngram_join._links_in_groups
+
+    def seen(rows, label):
+        plans.append((rows.columns, rows._jdf.queryExecution().optimizedPlan().toString()))
+        return compare(rows, label)
+
+    monkeypatch.setattr(ngram_join, "_links_in_groups", seen)
+    ngram_groups(spark.createDataFrame(rows, "doc_id long, text string"), block=8)
+    (plan,) = [plan for columns, plan in plans if "sketch" in columns]
+    assert re.findall(r"Join \w+, \((\w+)#", plan) == ["family"]
+
+
 def test_documents_without_an_id_stay_unless_they_are_copies(spark):
     text = lambda k: " ".join(f"u{k}x{i}" for i in range(50))
     rows = [(None, text(0)), (None, text(1)), (None, text(1)), (7, text(2)), (None, text(2) + " more"), (-3, text(3)), (None, None)]
