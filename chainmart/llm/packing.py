@@ -12,6 +12,7 @@ piece then takes the place that belongs to its rank among the pieces of its leng
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -39,23 +40,51 @@ CACHED_WORDS = 800_000
 # its place in the word.
 _WHOLE = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
 
+# Small Latin letters, digits and ASCII punctuation but the apostrophe: normalization leaves
+# words of these as they are, and they fall into runs of letters, single digits and runs of
+# punctuation.
+_LETTERS = "a-zß-öø-ÿ"
+_PLAIN = re.compile(rf"[!-&(-@\[-~{_LETTERS}]+")
+_RUNS = re.compile(rf"[{_LETTERS}]+|[0-9]|[!-&(-/:-@\[-`{{-~]+")
+
 
 class TokenIds:
     """Token ids of texts as little-endian 32-bit bytes, by a tokenizer that never joins
     text across white space and takes no account of case: each different word is tokenized
-    once and then looked up."""
+    once and then looked up. Plain Latin words go straight to the tokenizer's model, which
+    takes a third of the time of its whole chain."""
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
+        self.id_bytes = [pack_ids("<I", i) for i in range(self.tokenizer.get_vocab_size())]
+        # The model knows letters beyond ASCII by names for their bytes.
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.names = {i: split(chr(i))[0][0] for i in range(ord("ß"), ord("ÿ") + 1) if chr(i).isalpha()}
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [pack_ids(f"<{len(x)}I", *x.ids) for x in found]
 
+    def _encode_plain(self, word: str) -> bytes:
+        named = (x if x.isascii() else x.translate(self.names) for x in _RUNS.findall(word))
+        return b"".join([self.id_bytes[t.id] for run in named for t in self.model.tokenize(run)])
+
+    def _learn(self, words: list[str]) -> None:
+        others = []
+        for word in words:
+            if _PLAIN.fullmatch(word):
+                self.known[word] = self._encode_plain(word)
+            else:
+                others.append(word)
+        for low in range(0, len(others), 5000):
+            part = others[low : low + 5000]
+            self.known.update(zip(part, self._encode(part), strict=True))
+
     def __call__(self, text: str) -> bytes:
         if any(x in text for x in _WHOLE):
             return self._encode([text])[0]
@@ -66,9 +95,7 @@ class TokenIds:
             if len(known) + len(new) > CACHED_WORDS:
                 known.clear()
                 new = list(set(words))
-            for low in range(0, len(new), 5000):
-                part = new[low : low + 5000]
-                known.update(zip(part, self._encode(part), strict=True))
+            self._learn(new)
         return b"".join(map(known.__getitem__, words))
 
 

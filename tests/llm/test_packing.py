@@ -22,6 +22,21 @@ def test_ids_by_word_equal_ids_of_the_whole_text(text):
     assert np.frombuffer(BY_WORD(text), "<u4").tolist() == WHOLE.encode(text, add_special_tokens=False).ids
 
 
+@settings(max_examples=400, deadline=None)
+@given(st.text(alphabet=st.characters(max_codepoint=0x17F), max_size=40))
+def test_ids_of_latin_text_equal_ids_of_the_whole_text(text):
+    assert np.frombuffer(BY_WORD(text), "<u4").tolist() == WHOLE.encode(text, add_special_tokens=False).ids
+
+
+def test_plain_words_skip_the_whole_chain(monkeypatch):
+    text = 'Größe, "naïve" (ÉTÉ) 1234 x86_64... *** señor!! a/b'
+    ids, passed = TokenIds(FILE), []
+    encode = ids._encode
+    monkeypatch.setattr(ids, "_encode", lambda texts: passed.extend(texts) or encode(texts))
+    assert np.frombuffer(ids(text + " don't Ωmega"), "<u4").tolist() == WHOLE.encode(text + " don't Ωmega", add_special_tokens=False).ids
+    assert sorted(passed) == ["don't", "ωmega"]
+
+
 @pytest.mark.parametrize("seed,scale", [(1, 1), (2, 40), (3, 3000)])
 def test_plan_holds_exactly_the_pieces_and_wastes_little(seed, scale):
     rng = np.random.default_rng(seed)
