@@ -20,8 +20,11 @@ from chainmart.sources.target import Target
 
 RUNS = "daily_runs"
 
-# Writes the six marts of a staged set to a folder and returns them by name.
-BuildMarts = Callable[[DataFrame, str], dict[str, DataFrame]]
+STAGED = "stg_eth"
+
+# Writes the six marts of a staged set to a folder and returns them by name. Given are also the
+# marts it returned last, if any, and all staged rows that differ since then, before and after.
+BuildMarts = Callable[[DataFrame, str, dict[str, DataFrame] | None, DataFrame], dict[str, DataFrame]]
 
 
 def _land(payloads: DataFrame, path: str, day: dt.date | None) -> DataFrame:
@@ -42,11 +45,11 @@ def scheduled_daily_runs(
 ) -> DataFrame:
     """Load and build for every run date from ``first`` to ``last`` that isn't finished yet.
 
-    ``path`` keeps the landing table, the staged table and a target with the six marts and the
-    report of finished days. A day appends the high-value rows of the day before to the landing
-    table, merges them into the staged table and writes the marts anew; marts and report then
-    take effect together. After a stop, the day is run again: its landing rows are replaced,
-    and merging the same rows twice changes nothing.
+    ``path`` keeps the landing table, what was staged from its first contents, and a target with
+    the staged table, the six marts and the report of finished days. A day appends the high-value
+    rows of the day before to the landing table, merges them into the staged table and replaces
+    the marts; all tables of the target then take effect together. After a stop, the day is run
+    again: its landing rows are replaced, and the target is as the last finished day left it.
 
     Unreadable payloads of the first landing go to a quarantine table. Returns one row per
     finished run date: rows_loaded, landing_rows, staged_rows and the whale alerts by tier, as
@@ -61,13 +64,17 @@ def scheduled_daily_runs(
         staged_table.store_staged(parsed.where("reason IS NULL").select(*STAGED_COLUMNS), staged_path)
     report = target.read(RUNS)
     finished = set() if report is None else {r.run_date for r in report.select("run_date").collect()}
+    built = None
     for day in (first + dt.timedelta(days=n) for n in range((last - first).days + 1)):
         if day in finished:
             continue
         rows = daily_high_value_rows(source, day)
         landed = _land(pack_payloads(rows).select(F.to_json("payload").alias("payload")), landing_path, day)
-        staged = staged_table.merge_into_staged(spark, staged_path, staging.typed_from_source(rows))
-        whales = build_marts(staged, target.draft)["whale_alert"]
+        before = target.read(STAGED)
+        before = staged_table.read_staged(spark, staged_path) if before is None else before
+        staged, met = staged_table.merged_copy(before, staging.typed_from_source(rows), f"{target.draft}/{STAGED}")
+        built = build_marts(staged, target.draft, built, met)
+        whales = built["whale_alert"]
         loads = landed.agg(F.count_if(F.col(LOAD_DATE) == day).alias("rows_loaded"), F.count("*").alias("landing_rows"))
         tiers = [F.count_if(F.col("whale_tier") == t).alias(f"{t}_count") for t in ("whale", "large_whale", "mega_whale")]
         counts = loads.join(staged.agg(F.count("*").alias("staged_rows"))).join(whales.agg(*tiers))  # one row each

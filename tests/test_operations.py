@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainmart import jobs
-from chainmart.plans import operations, staging
+from chainmart.config import WhaleThresholds
+from chainmart.plans import marts, operations, staging
 from chainmart.plans.build import MART_NAMES
 from chainmart.schema import STAGED_DDL
 from chainmart.sources.landing import daily_high_value_rows
@@ -71,6 +72,25 @@ def test_scheduled_runs_go_on_after_a_stop(spark, sf0001, tmp_path, monkeypatch)
     assert table(staging.stage(landing)) == table(staging.stage(typed))
 
 
+def test_later_runs_rebuild_only_touched_blocks_and_wallets(spark, sf0001, tmp_path, monkeypatch):
+    sizes = {"block_activity": [], "wallet_profiles": []}
+    for name, rows_read in sizes.items():
+
+        def counted(rows, *more, build=getattr(marts, name), rows_read=rows_read):
+            rows_read.append(rows.count())
+            return build(rows, *more)
+
+        monkeypatch.setattr(marts, name, counted)
+    jobs.scheduled_daily_runs(spark, sf0001, first="2024-02-10", last="2024-02-11", whale_usd=10_000.0, target=str(tmp_path))
+    assert all(later < first / 2 for first, later in sizes.values()), sizes
+    monkeypatch.undo()
+    target = Target(spark, f"{tmp_path}/marts")
+    whole = jobs.Run(spark, sf0001, thresholds=WhaleThresholds(10_000.0, 1_000_000.0, 10_000_000.0), out_dir=str(tmp_path / "whole"))
+    whole.use_staged(target.read("stg_eth"))
+    for mart in MART_NAMES:
+        assert table(target.read(mart)) == table(whole.mart(mart)), mart
+
+
 def test_release_keeps_old_contents_of_failed_marts(spark, tmp_path):
     """Marts made up for the test: the leaderboard breaks a check, and the fee table follows a
     model that does."""
