@@ -4,10 +4,13 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from chainmart.llm.jobs import document_perplexity
-from chainmart.llm.perplexity import pair_counts, perplexities, quality_by_perplexity
+from chainmart.llm.perplexity import _bitmap, _sharded_ngrams, pair_counts, perplexities, quality_by_perplexity
 
 
 def discounts(counts):
@@ -61,6 +64,40 @@ def test_perplexity_equals_the_definition(spark):
         assert math.isclose(found[i], math.exp(surprise), rel_tol=1e-4), text
 
 
+@pytest.mark.parametrize(("frequent", "power"), [(0, 15), (0, 5), (40, 15), (300, 15)])
+def test_what_tasks_hold_of_the_model_changes_no_result(spark, frequent, power):
+    texts = [*invented_texts(80), "never seen words"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "key long, text string").repartition(3)
+    counts = pair_counts(frame.where("key < 50"))
+    whole = {r.key: r.perplexity for r in perplexities(frame, counts).collect()}
+    bounded = {r.key: r.perplexity for r in perplexities(frame, counts, frequent=frequent, bitmap_power=power).collect()}
+    assert len(whole) == len(texts) and bounded == pytest.approx(whole, rel=1e-9)
+
+
+@pytest.mark.parametrize("frequent", [0, 1000])
+def test_a_word_repeated_very_often(spark, frequent):
+    trusted, text = invented_texts(60), "w1 w9 " * 20_000
+    p, _ = plain_model(trusted)
+    words = ["<s>", *text.split(), "</s>"]
+    surprise = -sum(n * math.log(p(*pair)) for pair, n in Counter(zip(words, words[1:])).items()) / (len(words) - 1)
+    frame = spark.createDataFrame([*enumerate(trusted), (99, text)], "key long, text string")
+    found = perplexities(frame, pair_counts(frame.where("key < 60")), frequent=frequent).where("key = 99").first()
+    assert math.isclose(found.perplexity, math.exp(surprise), rel_tol=1e-4)
+
+
+def test_only_rare_ngrams_of_the_model_are_shuffled(spark):
+    frame = spark.createDataFrame([("common words",), ("rare words",)], "text string")
+    ngrams = [r.ngram for r in pair_counts(frame).collect()]
+    known, rare = ngrams[:2], ngrams[2:]
+    bitmap = _bitmap(spark.createDataFrame([(x,) for x in rare], "ngram long"), 15)
+    known = np.sort(np.array(known).view(np.uint64))
+    batch = pa.RecordBatch.from_pydict({"id": [7, 8, 9], "text": ["common words", "rare words", "others that no trusted text has"]})
+    rows = list(_sharded_ngrams(4, known, np.ones(len(known), np.int32), bitmap)(iter([batch])))
+    sent = sum(len(x.column("ngrams").flatten()) for x in rows)
+    occurring = [x for text in ("common words", "rare words") for x in {r.ngram for r in pair_counts(spark.createDataFrame([(text,)], "text string")).collect()}]
+    assert sent == sum(x in rare for x in occurring)
+
+
 def test_clean_documents_stay_and_much_junk_goes(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
